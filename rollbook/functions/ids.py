@@ -55,3 +55,28 @@ def next_ids(new_rows: DataFrame, stored: DataFrame, key: str, order: list[Colum
     """Give ``new_rows`` keys above every stored key, increasing with ``order``."""
     base = stored.agg(F.coalesce(F.max(key), F.lit(0)).alias("_id_base"))
     return with_position(new_rows, order, name or key, start=1, base=base)
+
+
+def with_rank_within(df: DataFrame, group: list[str], order: list[Column | str], name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1, 2, ... inside each group following ``order``.
+
+    A window partitioned by the group would send a whole group to one task,
+    and one group may hold a third of all rows (the general-studies course).
+    Instead rows get a global position in (group, order) order, which range
+    partitioning spreads over many tasks, and each group's first position is
+    subtracted.  ``order`` must make the order total within a group.
+    """
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    keyed = [F.col(g).asc_nulls_last() for g in group] + order
+    pos = with_position(df, keyed, "_rank_pos")
+    starts = pos.groupBy(*group).agg(F.min("_rank_pos").alias("_rank_start"))
+    cond = [pos[g].eqNullSafe(starts[g]) for g in group]
+    joined = pos.join(starts, cond).select(pos["*"], starts["_rank_start"])
+    return joined.withColumn(name, (F.col("_rank_pos") - F.col("_rank_start") + 1).cast("int")).drop(
+        "_rank_pos", "_rank_start"
+    )
+
+
+def with_rank(df: DataFrame, order: list[Column | str], name: str = "rank") -> DataFrame:
+    """Add a 1-based INT position over the whole frame."""
+    return with_position(df, order, name).withColumn(name, F.col(name).cast("int"))
