@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators import early_warning as EW
 from rollbook.operators import report as R
 from rollbook.operators.settings import effective_threshold
 from rollbook.schema import DEFAULT_THRESHOLD
@@ -88,3 +89,8 @@ def report_filter_options(spark: SparkSession, root: str) -> DataFrame:
 def kpi_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.kpi_counts(load_tables(spark, root))
 
+
+
+def early_warning_model(spark: SparkSession, root: str, early_days: int = 14) -> DataFrame:
+    """Held-out enrolments with the predicted risk of ending ineligible."""
+    return EW.early_warning(load_tables(spark, root), early_days)
