@@ -157,36 +157,53 @@ GROUP_COLUMNS = REPORT_KEY + ["course_code", "course_title"]
 def report_counts(t: Tables, **filters) -> DataFrame:
     """Report rows with ``total_sessions`` and ``sessions_present``, unclassified.
 
-    A report group normally holds one student, and then its Present count is
-    that student's.  When several student rows share an identity (min and
-    max student id differ), their Present sessions are united exactly on a
-    side path that only ever sees the rows of those groups.
+    Enrolments are de-duplicated on the narrow (student, course) key, met by
+    the per-(student, course) Present counts on that same key (both sides
+    already hash-partitioned on it), and only then widened with the
+    student's identity and the course.
+
+    Two student rows that share a whole identity form one report row whose
+    Present sessions are the union of theirs.  Such identities are found on
+    the student dimension, and only their students go through the exact
+    union on a side path; normally that path is empty.
     """
-    spine = enrolment_spine(t, **filters)
-    groups = spine.groupBy(*GROUP_COLUMNS).agg(
-        F.min("student_id").alias("student_id"), F.max("student_id").alias("_max_student")
-    )
+    identity = student_identity(t)
+    shared_ids = identity.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    shared_students = identity.join(shared_ids, IDENTITY, "left_semi").select("student_id")
+    course = t.course.select("course_id", "course_code", "course_title", "lecturer_id")
     sessions = t.attendance_session
     present = present_sessions(t.attendance_record, sessions)
+    enrol = t.student_course.select("student_id", "course_id").distinct()
 
-    single = groups.where(F.col("student_id") == F.col("_max_student")).join(
+    own = enrol.join(shared_students, "student_id", "left_anti")
+    own_counts = own.join(
         present.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("sessions_present")),
         ["student_id", "course_id"],
         "left",
     )
-    shared_keys = groups.where(F.col("student_id") != F.col("_max_student")).select(*GROUP_COLUMNS)
-    shared = (
-        spine.join(shared_keys, GROUP_COLUMNS, "left_semi")
-        .select(*GROUP_COLUMNS, "student_id")
-        .join(present, ["student_id", "course_id"])
-        .select(*GROUP_COLUMNS, "session_id")
+    single = own_counts.join(identity, "student_id").join(course, "course_id")
+
+    shared_enrol = enrol.join(shared_students, "student_id", "left_semi")
+    shared_rows = shared_enrol.join(identity, "student_id").join(course, "course_id")
+    shared_present = (
+        present.join(shared_enrol, ["student_id", "course_id"], "left_semi")
+        .join(identity, "student_id")
+        .select(*IDENTITY, "course_id", "session_id")
         .distinct()
-        .groupBy(*GROUP_COLUMNS)
+        .groupBy(*IDENTITY, "course_id")
         .agg(F.count(F.lit(1)).alias("sessions_present"))
     )
-    shared = shared_keys.join(shared, GROUP_COLUMNS, "left")
-    counted = single.select(*GROUP_COLUMNS, "sessions_present").unionByName(shared)
-    return counted.join(session_totals(sessions), "course_id", "left").select(
+    shared = (
+        shared_rows.select(*GROUP_COLUMNS, "lecturer_id")
+        .distinct()
+        .join(shared_present, IDENTITY + ["course_id"], "left")
+    )
+    rows = single.select(*GROUP_COLUMNS, "lecturer_id", "sessions_present").unionByName(
+        shared.select(*GROUP_COLUMNS, "lecturer_id", "sessions_present")
+    )
+    for cond in _filter_conditions(**filters):
+        rows = rows.where(cond)
+    return rows.join(session_totals(sessions), "course_id", "left").select(
         *GROUP_COLUMNS,
         F.coalesce("total_sessions", F.lit(0)).alias("total_sessions"),
         F.coalesce("sessions_present", F.lit(0)).alias("sessions_present"),
