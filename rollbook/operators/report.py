@@ -266,6 +266,22 @@ def report_sorted(t: Tables, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     return with_position(report, report_order(), "sort_pos").select(*REPORT_COLUMNS, "sort_pos")
 
 
+def report_export_rows(t: Tables, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The export's rows in report order: department, course code, name,
+    then matric number and course title (NULLs last, code-point order)."""
+    order = [
+        F.col("department").asc_nulls_last(),
+        F.col("course_code").asc_nulls_last(),
+        F.col("full_name").asc_nulls_last(),
+        F.col("matric_no").asc_nulls_last(),
+        F.col("course_title").asc_nulls_last(),
+        F.col("programme").asc_nulls_last(),
+        F.col("level").asc_nulls_last(),
+        F.col("course_id").asc_nulls_last(),
+    ]
+    return eligibility_report(t, threshold).orderBy(*order).select(*EXPORT_COLUMNS)
+
+
 def report_slice(t: Tables, slice_kind: str, values: Iterable[str] | DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Report rows per requested student (matric_no), course (course_code) or department.
 

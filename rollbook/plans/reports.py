@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import early_warning as EW
 from rollbook.operators import report as R
+from rollbook.functions.lineage import materialize
 from rollbook.operators.settings import effective_threshold
+from rollbook.plans.common import new_run_folder
+from rollbook.sources.export import write_csv
 from rollbook.schema import DEFAULT_THRESHOLD
 from rollbook.sources.tables import load_tables
 
@@ -94,3 +97,11 @@ def kpi_counts(spark: SparkSession, root: str) -> DataFrame:
 def early_warning_model(spark: SparkSession, root: str, early_days: int = 14) -> DataFrame:
     """Held-out enrolments with the predicted risk of ending ineligible."""
     return EW.early_warning(load_tables(spark, root), early_days)
+
+
+def eligibility_report_export(spark: SparkSession, root: str, threshold: float = DEFAULT_THRESHOLD, out: str | None = None) -> DataFrame:
+    """Write the report as CSV under a fresh folder; return the exported rows in order."""
+    out = out or new_run_folder(spark, "report-export")
+    rows = materialize(R.report_export_rows(load_tables(spark, root), threshold))
+    write_csv(rows, f"{out}/eligibility_report.csv")
+    return rows
