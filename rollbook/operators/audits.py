@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.listings import roster
@@ -237,3 +237,70 @@ def approx_daily_attendees(t: Tables, rsd: float = 0.01) -> DataFrame:
             F.count(F.lit(1)).alias("marks"),
         )
     )
+
+
+def absence_streaks(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
+    """Longest and current runs of consecutive missed sessions per enrolment.
+
+    A session of the student's course counts as missed unless the student
+    has a mark exactly 'Present' for it; sessions after ``as_of`` (by
+    default the last day on which any mark was recorded) are not yet held.
+    Runs are found with the gaps-and-islands method: within an enrolment,
+    the session's position minus its position among missed sessions is
+    constant along a run.  Windows are partitioned by (student, course), so a
+    partition holds one student's sessions of one course.
+    """
+    sessions = t.attendance_session.select("session_id", "course_id", "session_date")
+    if as_of is None:
+        cutoff = t.attendance_record.agg(F.max(F.to_date("recorded_at")).alias("_as_of"))
+    else:
+        cutoff = t.spark.createDataFrame([(str(as_of),)], "d string").select(F.col("d").cast("date").alias("_as_of"))
+    held = (
+        sessions.withColumn("_k", F.lit(0))
+        .join(F.broadcast(cutoff.withColumn("_k", F.lit(0))), "_k")
+        .where(F.col("session_date") <= F.col("_as_of"))
+        .drop("_k", "_as_of")
+    )
+    enrol = (
+        t.student_course.select("student_id", "course_id")
+        .distinct()
+        .join(t.course.select("course_id").distinct(), "course_id")
+    )
+    present = (
+        t.attendance_record.where(F.col("status") == "Present")
+        .select("session_id", "student_id")
+        .distinct()
+        .withColumn("_present", F.lit(True))
+    )
+    grid = (
+        enrol.join(held, "course_id")
+        .join(present, ["session_id", "student_id"], "left")
+        .withColumn("_missed", F.col("_present").isNull())
+    )
+    order = [F.col("session_date"), F.col("session_id")]
+    by_enrolment = Window.partitionBy("student_id", "course_id").orderBy(*order)
+    by_kind = Window.partitionBy("student_id", "course_id", "_missed").orderBy(*order)
+    grid = grid.withColumn("_island", F.row_number().over(by_enrolment) - F.row_number().over(by_kind)).withColumn(
+        "_last", F.max(F.struct(*order)).over(Window.partitionBy("student_id", "course_id"))
+    )
+    runs = (
+        grid.where("_missed")
+        .groupBy("student_id", "course_id", "_island")
+        .agg(F.count(F.lit(1)).alias("_len"), F.max(F.struct(*order)).alias("_end"), F.first("_last").alias("_last"))
+    )
+    streaks = runs.groupBy("student_id", "course_id").agg(
+        F.max("_len").alias("longest_absence_streak"),
+        F.max(F.when(F.col("_end") == F.col("_last"), F.col("_len"))).alias("current_absence_streak"),
+    )
+    held_counts = grid.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("sessions_held"))
+    return (
+        enrol.join(held_counts, ["student_id", "course_id"], "left")
+        .join(streaks, ["student_id", "course_id"], "left")
+        .select(
+            "student_id",
+            "course_id",
+            F.coalesce("sessions_held", F.lit(0)).alias("sessions_held"),
+            F.coalesce("longest_absence_streak", F.lit(0)).alias("longest_absence_streak"),
+            F.coalesce("current_absence_streak", F.lit(0)).alias("current_absence_streak"),
+        )
+    )

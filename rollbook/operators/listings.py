@@ -203,6 +203,9 @@ def user_profiles(t: Tables) -> DataFrame:
         F.lit("Administrator").alias("_role"), "user_id", F.col("admin_id").alias("profile_id"), "full_name", "email"
     )
     profiles = students.unionByName(lecturers, allowMissingColumns=True).unionByName(admins, allowMissingColumns=True)
+    # One profile per (account, role): the lowest profile id if a user_id were repeated.
+    first = profiles.groupBy("user_id", "_role").agg(F.min("profile_id").alias("profile_id"))
+    profiles = profiles.join(first, ["user_id", "_role", "profile_id"], "left_semi")
     users = t.app_user.select(
         "user_id",
         "username",

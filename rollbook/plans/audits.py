@@ -51,3 +51,8 @@ def unmarked_students(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def approx_daily_attendees(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_daily_attendees(load_tables(spark, root))
+
+
+def absence_streaks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Runs of consecutive missed sessions per enrolment, up to the last recorded day."""
+    return A.absence_streaks(load_tables(spark, root), as_of)
