@@ -2,27 +2,27 @@
 
 ``row_number()`` over an unpartitioned window moves every row into a single
 task.  Instead the rows are range-partitioned and sorted on the order, each
-partition counts its rows, and a tiny table of per-partition offsets (one row
-per partition, so its size is bounded by the partition count) is broadcast
-back.  A row's position is its partition's offset plus its place inside the
+partition counts its rows, and a map of per-partition offsets (one entry per
+partition, so its size is bounded by the partition count) is computed once as
+a scalar subquery.  A row's position is its partition's offset plus its place inside the
 partition, which ``monotonically_increasing_id()`` gives after the sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import materialize
 
 
 def with_position(
-    df: DataFrame, order: list[Column | str], name: str, start: int = 1, base: DataFrame | None = None
+    df: DataFrame, order: list[Column | str], name: str, start: int = 1, base: Column | None = None
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order``, which must be total.
 
-    ``base``, a one-row frame with column ``_id_base``, shifts every position
-    by a value computed on the cluster (such as the largest stored key).
+    ``base``, a scalar column computed on the cluster (such as the largest
+    stored key, as ``df.agg(...).scalar()``), shifts every position.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     parted = (
@@ -35,25 +35,33 @@ def with_position(
     counts = parted.groupBy("_pos_part").agg(
         F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_mono").alias("_pos_first")
     )
-    before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_pos_off", F.coalesce(F.sum("_pos_n").over(before), F.lit(0)) + start)
-    if base is not None:
-        # Both sides are tiny: one row per partition and one row; join on a constant key.
-        offsets = (
-            offsets.withColumn("_pos_k", F.lit(0))
-            .join(base.withColumn("_pos_k", F.lit(0)), "_pos_k")
-            .withColumn("_pos_off", F.col("_pos_off") + F.col("_id_base"))
+    # partition -> (rows in earlier partitions, first id of the partition):
+    # one entry per partition, computed once as a scalar subquery.
+    ordered = F.sort_array(F.collect_list(F.struct("_pos_part", "_pos_n", "_pos_first")))
+    offsets = counts.agg(ordered.alias("_a")).select(
+        F.map_from_entries(
+            F.transform(
+                "_a",
+                lambda x, i: F.struct(
+                    x["_pos_part"],
+                    F.struct(
+                        F.aggregate(F.slice("_a", 1, i), F.lit(0).cast("bigint"), lambda acc, y: acc + y["_pos_n"]).alias("off"),
+                        x["_pos_first"].alias("first"),
+                    ),
+                ),
+            )
         )
-    return (
-        parted.join(F.broadcast(offsets.select("_pos_part", "_pos_off", "_pos_first")), "_pos_part")
-        .withColumn(name, F.col("_pos_off") + F.col("_pos_mono") - F.col("_pos_first"))
-        .drop("_pos_part", "_pos_mono", "_pos_off", "_pos_first")
-    )
+    ).scalar()
+    entry = F.element_at(offsets, F.col("_pos_part"))
+    position = F.lit(start).cast("bigint") + entry["off"] + F.col("_pos_mono") - entry["first"]
+    if base is not None:
+        position = position + base
+    return parted.withColumn(name, position).drop("_pos_part", "_pos_mono")
 
 
 def next_ids(new_rows: DataFrame, stored: DataFrame, key: str, order: list[Column | str], name: str | None = None) -> DataFrame:
     """Give ``new_rows`` keys above every stored key, increasing with ``order``."""
-    base = stored.agg(F.coalesce(F.max(key), F.lit(0)).alias("_id_base"))
+    base = stored.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
     return with_position(new_rows, order, name or key, start=1, base=base)
 
 

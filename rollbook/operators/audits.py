@@ -48,14 +48,16 @@ def marks_outside_enrolment(t: Tables) -> DataFrame:
 
 def duplicate_day_sessions(t: Tables) -> DataFrame:
     """Courses with two or more sessions on one date."""
+    # Sets per (course, day) are bounded by that day's sessions.
     return (
         t.attendance_session.groupBy("course_id", "session_date")
         .agg(
-            F.count_distinct("session_id").alias("sessions"),
             F.sort_array(F.collect_set("session_id")).alias("session_ids"),
-            F.count_distinct("lecturer_id").alias("creators"),
+            F.size(F.collect_set("lecturer_id")).cast("bigint").alias("creators"),
         )
+        .withColumn("sessions", F.size("session_ids").cast("bigint"))
         .where(F.col("sessions") >= 2)
+        .select("course_id", "session_date", "sessions", "session_ids", "creators")
     )
 
 
@@ -252,15 +254,10 @@ def absence_streaks(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
     """
     sessions = t.attendance_session.select("session_id", "course_id", "session_date")
     if as_of is None:
-        cutoff = t.attendance_record.agg(F.max(F.to_date("recorded_at")).alias("_as_of"))
+        cutoff = t.attendance_record.agg(F.max(F.to_date("recorded_at"))).scalar()
     else:
-        cutoff = t.spark.createDataFrame([(str(as_of),)], "d string").select(F.col("d").cast("date").alias("_as_of"))
-    held = (
-        sessions.withColumn("_k", F.lit(0))
-        .join(F.broadcast(cutoff.withColumn("_k", F.lit(0))), "_k")
-        .where(F.col("session_date") <= F.col("_as_of"))
-        .drop("_k", "_as_of")
-    )
+        cutoff = F.lit(str(as_of)).cast("date")
+    held = sessions.where(F.col("session_date") <= cutoff)
     enrol = (
         t.student_course.select("student_id", "course_id")
         .distinct()

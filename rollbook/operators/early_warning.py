@@ -4,8 +4,8 @@ Features come from the first weeks of term only (sessions held before a
 cutoff a fixed number of days after the first session), labels from the
 final eligibility report at the default threshold.  Enrolments with no
 session at all (N/A) are left out.  The model is MLlib's logistic
-regression, trained with distributed tree aggregation; the cutoff date is a
-one-row frame computed on the cluster, joined on a constant key.
+regression, trained with distributed tree aggregation; the cutoff date is
+computed on the cluster as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -27,13 +27,8 @@ FEATURES = ["early_sessions", "early_present", "early_absent", "early_rate", "to
 def enrolment_features(t: Tables, early_days: int = 14, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One row per (student, course) enrolment with early features and the final label."""
     sessions = t.attendance_session
-    cutoff = sessions.agg(F.date_add(F.min("session_date"), early_days).alias("_cutoff")).withColumn("_k", F.lit(0))
-    early = (
-        sessions.withColumn("_k", F.lit(0))
-        .join(F.broadcast(cutoff), "_k")
-        .where(F.col("session_date") < F.col("_cutoff"))
-        .select("session_id", "course_id")
-    )
+    cutoff = sessions.agg(F.date_add(F.min("session_date"), early_days)).scalar()
+    early = sessions.where(F.col("session_date") < cutoff).select("session_id", "course_id")
     early_total = early.groupBy("course_id").agg(F.count(F.lit(1)).alias("early_sessions"))
     marks = t.attendance_record.select("session_id", "student_id", "status")
     early_present = present_counts(marks, early).withColumnRenamed("sessions_present", "early_present")
@@ -49,9 +44,7 @@ def enrolment_features(t: Tables, early_days: int = 14, threshold: float = DEFAU
         t.student_course.groupBy("student_id", "course_id")
         .agg(F.min("registered_at").alias("registered_at"))
         .join(t.student.select("student_id", "level"), "student_id")
-        .withColumn("_k", F.lit(0))
-        .join(F.broadcast(cutoff), "_k")
-        .withColumn("late_registration", (F.to_date("registered_at") >= F.col("_cutoff")).cast("double"))
+        .withColumn("late_registration", (F.to_date("registered_at") >= cutoff).cast("double"))
     )
     final = classify(
         enrol.select("student_id", "course_id")

@@ -374,16 +374,15 @@ def threshold_what_if(t: Tables, thresholds: Iterable[float]) -> DataFrame:
     The report's counts are computed once; each candidate only re-classifies
     them.  Counts are first reduced to distinct (present, total) pairs with
     their multiplicity, so the per-threshold work is tiny whatever the data
-    size, and the candidate list (a parameter, a handful of values) is
-    joined as a broadcast on a constant key.
+    size; each pair is repeated once per candidate (a parameter, a handful
+    of values).
     """
     spark = t.spark
     cands = sorted({float(x) for x in thresholds})
     if not cands:
         return spark.createDataFrame([], "threshold double, eligible string, rows bigint")
     counts = report_counts(t).groupBy("total_sessions", "sessions_present").agg(F.count(F.lit(1)).alias("_n"))
-    cand = spark.createDataFrame([(c,) for c in cands], "threshold double").withColumn("_k", F.lit(0))
-    grid = counts.withColumn("_k", F.lit(0)).join(F.broadcast(cand), "_k")
+    grid = counts.withColumn("threshold", F.explode(F.array(*[F.lit(c) for c in cands])))
     return (
         classify(grid, F.col("threshold"))
         .groupBy("threshold", "eligible")
@@ -395,13 +394,12 @@ def eligibility_shift(t: Tables, new_threshold: DataFrame | float, old_threshold
     """Report rows whose eligible value differs between two thresholds.
 
     ``new_threshold`` may be a one-row frame with a ``threshold`` column,
-    computed on the cluster; it meets the counts in a broadcast join on a
-    constant key, so no value passes through the driver.
+    computed on the cluster; it is read as a scalar subquery, so no value
+    passes through the driver.
     """
     counts = report_counts(t)
     if isinstance(new_threshold, DataFrame):
-        one = new_threshold.select(F.col("threshold").cast("double").alias("_new_t")).withColumn("_k", F.lit(0))
-        counts = counts.withColumn("_k", F.lit(0)).join(F.broadcast(one), "_k")
+        counts = counts.withColumn("_new_t", new_threshold.select(F.col("threshold").cast("double")).scalar())
     else:
         counts = counts.withColumn("_new_t", F.lit(float(new_threshold)))
     old = classify(counts, old_threshold).withColumnRenamed("eligible", "old_eligible")
@@ -480,19 +478,17 @@ def report_for_viewer(t: Tables, threshold: float = DEFAULT_THRESHOLD) -> DataFr
     """Report rows each active account may see.
 
     Administrators see everything, students the rows of their own matric
-    number, lecturers the rows of the courses they own.  The administrator
-    branch pairs every administrator with every row; administrators are a
-    fixed handful of accounts (they do not grow with the data), and the
-    branch is an equi-join on a constant key against that small set.
+    number, lecturers the rows of the courses they own.  Every
+    administrator sees every row: administrators are a fixed handful of
+    accounts that do not grow with the data, so their ids are gathered once
+    (a scalar subquery) and each report row is repeated per administrator.
     """
     report = eligibility_report(t, threshold)
     cols = ["matric_no", "full_name", "department", "programme", "level", "course_id", "eligible"]
     active = t.app_user.where(F.col("status") == "active").select("user_id", "role")
 
-    admins = active.where(F.col("role") == "Administrator").select(F.col("user_id").alias("viewer_user_id")).distinct()
-    admin_rows = report.select(*cols).withColumn("_k", F.lit(0)).join(
-        F.broadcast(admins.withColumn("_k", F.lit(0))), "_k"
-    )
+    admin_ids = active.where(F.col("role") == "Administrator").agg(F.array_sort(F.collect_set("user_id"))).scalar()
+    admin_rows = report.select(*cols).withColumn("viewer_user_id", F.explode(admin_ids))
 
     students = (
         active.where(F.col("role") == "Student")
@@ -534,10 +530,4 @@ def kpi_counts(t: Tables) -> DataFrame:
     courses = t.course.join(t.lecturer.select("lecturer_id").distinct(), "lecturer_id", "left_semi").agg(
         F.count_distinct("course_id").alias("courses")
     )
-    k = F.lit(0)
-    return (
-        users.withColumn("_k", k)
-        .join(lecturers.withColumn("_k", k), "_k")
-        .join(courses.withColumn("_k", k), "_k")
-        .select("users", "lecturers", "courses")
-    )
+    return users.select("users", lecturers.scalar().alias("lecturers"), courses.scalar().alias("courses"))
