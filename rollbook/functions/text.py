@@ -40,11 +40,6 @@ def strip_or_empty(c: Column | str) -> Column:
     return F.coalesce(strip(c), F.lit(""))
 
 
-def is_blank(c: Column | str) -> Column:
-    """True for NULL, empty or white-space-only text."""
-    return strip_or_empty(c) == F.lit("")
-
-
 def nonempty(c: Column | str) -> Column:
     """The text, or NULL when it is NULL or empty (not stripped)."""
     return F.nullif(col_(c), F.lit(""))
@@ -78,20 +73,6 @@ def strip_items(c: Column | str) -> Column:
     return F.filter(parts, lambda x: x.isNotNull() & (x != F.lit("")))
 
 
-def py_repr_str(c: Column | str) -> Column:
-    """Quote text the way Python formats a string inside a message: ``'x'``."""
-    return F.concat(F.lit("'"), F.coalesce(col_(c), F.lit("None")), F.lit("'"))
-
-
 def py_str(c: Column | str) -> Column:
     """Python's ``str()`` of a nullable value: NULL becomes ``None``."""
     return F.coalesce(col_(c).cast("string"), F.lit("None"))
-
-
-def code_point_key(c: Column | str) -> Column:
-    """Sort key that orders strings by Unicode code point.
-
-    Spark compares strings by their UTF-8 bytes, which already orders by code
-    point, so the column itself is the key; this helper names the intent.
-    """
-    return col_(c)
