@@ -19,9 +19,22 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return work_folder(spark, label)
 
 
+# Rows of the large tables are sorted within each file on the keys later
+# reads filter and join on, so Parquet's per-row-group min/max statistics let
+# a filter on a session or student skip most of a file.  Sorting within
+# partitions adds no shuffle.
+WRITE_ORDER = {
+    "attendance_record": ["session_id", "student_id"],
+    "student_course": ["student_id", "course_id"],
+    "attendance_outcome": ["file_id", "record_no"],
+}
+
+
 def write_frame(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as ``<folder>/<name>.parquet`` and return the stored copy."""
     path = table_path(folder, name)
+    if name in WRITE_ORDER:
+        df = df.sortWithinPartitions(*WRITE_ORDER[name])
     df.write.mode("errorifexists").parquet(path)
     reader = df.sparkSession.read
     if name in SCHEMAS:

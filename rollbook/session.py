@@ -6,6 +6,11 @@ partitions and splits skewed ones (one course holds nearly every student and
 one session a tenth of all marks).  A cluster deployment passes its own
 master, memory, ``spark.checkpoint.dir`` and partition counts; this helper
 only fills in what is unset.
+
+For a large cluster set ``spark.sql.shuffle.partitions`` well above the
+number of cores (for example a few thousand); adaptive execution merges
+partitions down to about 128 MB each after every shuffle, so small inputs do
+not pay for the high setting.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
