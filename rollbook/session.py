@@ -5,7 +5,7 @@ whose *measured* size is under the broadcast threshold, coalesces small
 partitions and splits skewed ones (one course holds nearly every student and
 one session a tenth of all marks).  A cluster deployment passes its own
 master, memory, ``spark.checkpoint.dir`` and partition counts; this helper
-only fills in what is unset.
+adds the settings below to whatever the deployment configures.
 
 For a large cluster set ``spark.sql.shuffle.partitions`` well above the
 number of cores (for example a few thousand); adaptive execution merges
