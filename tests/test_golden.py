@@ -170,3 +170,19 @@ def test_threshold_requests(spark):
     assert (eff.threshold, eff.changes) == (66.68, 1)
     empty = S.effective_threshold(campus(spark).change_request).first()
     assert (empty.threshold, empty.changes) == (80.0, 0)
+
+
+def test_threshold_shift_flips_rows(spark):
+    day = dt.date(2026, 1, 12)
+    sessions = [(10 + k, 1, 1, day + dt.timedelta(days=k), T0) for k in range(4)]
+    marks = [(1, 10, 1, "Present", T0), (2, 11, 1, "Present", T0), (3, 12, 1, "Present", T0), (4, 10, 2, "Present", T0)]
+    requests = [
+        (1, T0, 1, "set_threshold", None, {"threshold": "70"}),
+        (2, T0, 1, "set_threshold", None, {"threshold": "bad"}),
+    ]
+    t = campus(spark, attendance_session=sessions, attendance_record=marks, change_request=requests)
+    shifted = {(r.matric_no, r.course_id): r for r in R.eligibility_shift(t, S.effective_threshold(t.change_request)).collect()}
+    # S1 has 3 of 4 (75%): No at 80, Yes at 70.  S2 has 1 of 4 and course B has no session.
+    assert list(shifted) == [("S1", 1)]
+    assert (shifted[("S1", 1)].old_eligible, shifted[("S1", 1)].new_eligible) == ("No", "Yes")
+    assert R.eligibility_shift(t, 80.0).count() == 0
