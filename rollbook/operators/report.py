@@ -157,53 +157,58 @@ GROUP_COLUMNS = REPORT_KEY + ["course_code", "course_title"]
 def report_counts(t: Tables, **filters) -> DataFrame:
     """Report rows with ``total_sessions`` and ``sessions_present``, unclassified.
 
-    Enrolments are de-duplicated on the narrow (student, course) key, met by
-    the per-(student, course) Present counts on that same key (both sides
-    already hash-partitioned on it), and only then widened with the
-    student's identity and the course.
+    Enrolments are de-duplicated on the narrow (student, course) key and met
+    by the per-(student, course) Present counts on that same key, so both
+    sides share one hash partitioning; the student's identity is attached
+    afterwards in a single join, and the course last.
 
     Two student rows that share a whole identity form one report row whose
-    Present sessions are the union of theirs.  Such identities are found on
-    the student dimension, and only their students go through the exact
-    union on a side path; normally that path is empty.
+    Present sessions are the union of theirs.  Such identities are flagged on
+    the student dimension by a 64-bit hash of the identity (a narrow key to
+    shuffle), and only their rows go through the exact union on a side path,
+    which groups by the identity itself; a hash collision only sends a few
+    more rows down that path.  Normally the path is empty.
     """
-    identity = student_identity(t)
-    shared_ids = identity.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    shared_students = identity.join(shared_ids, IDENTITY, "left_semi").select("student_id")
+    identity = student_identity(t).withColumn("_idh", F.xxhash64(*IDENTITY))
+    shared_ids = (
+        identity.groupBy("_idh")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_idh", F.lit(True).alias("_shared"))
+    )
+    flagged = (
+        identity.join(shared_ids, "_idh", "left")
+        .withColumn("_shared", F.coalesce("_shared", F.lit(False)))
+        .drop("_idh")
+    )
     course = t.course.select("course_id", "course_code", "course_title", "lecturer_id")
     sessions = t.attendance_session
     present = present_sessions(t.attendance_record, sessions)
+    per_student = present.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("sessions_present"))
     enrol = t.student_course.select("student_id", "course_id").distinct()
+    rows = enrol.join(per_student, ["student_id", "course_id"], "left").join(flagged, "student_id")
 
-    own = enrol.join(shared_students, "student_id", "left_anti")
-    own_counts = own.join(
-        present.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("sessions_present")),
-        ["student_id", "course_id"],
-        "left",
-    )
-    single = own_counts.join(identity, "student_id").join(course, "course_id")
-
-    shared_enrol = enrol.join(shared_students, "student_id", "left_semi")
-    shared_rows = shared_enrol.join(identity, "student_id").join(course, "course_id")
+    single = rows.where(~F.col("_shared")).join(course, "course_id")
+    shared_rows = rows.where(F.col("_shared")).select("student_id", "course_id", *IDENTITY)
     shared_present = (
-        present.join(shared_enrol, ["student_id", "course_id"], "left_semi")
-        .join(identity, "student_id")
+        present.join(shared_rows, ["student_id", "course_id"])
         .select(*IDENTITY, "course_id", "session_id")
         .distinct()
         .groupBy(*IDENTITY, "course_id")
         .agg(F.count(F.lit(1)).alias("sessions_present"))
     )
     shared = (
-        shared_rows.select(*GROUP_COLUMNS, "lecturer_id")
+        shared_rows.select(*IDENTITY, "course_id")
         .distinct()
+        .join(course, "course_id")
         .join(shared_present, IDENTITY + ["course_id"], "left")
     )
-    rows = single.select(*GROUP_COLUMNS, "lecturer_id", "sessions_present").unionByName(
+    out = single.select(*GROUP_COLUMNS, "lecturer_id", "sessions_present").unionByName(
         shared.select(*GROUP_COLUMNS, "lecturer_id", "sessions_present")
     )
     for cond in _filter_conditions(**filters):
-        rows = rows.where(cond)
-    return rows.join(session_totals(sessions), "course_id", "left").select(
+        out = out.where(cond)
+    return out.join(session_totals(sessions), "course_id", "left").select(
         *GROUP_COLUMNS,
         F.coalesce("total_sessions", F.lit(0)).alias("total_sessions"),
         F.coalesce("sessions_present", F.lit(0)).alias("sessions_present"),

@@ -186,3 +186,27 @@ def test_threshold_shift_flips_rows(spark):
     assert list(shifted) == [("S1", 1)]
     assert (shifted[("S1", 1)].old_eligible, shifted[("S1", 1)].new_eligible) == ("No", "Yes")
     assert R.eligibility_shift(t, 80.0).count() == 0
+
+
+def test_shared_identity_unites_present_sessions(spark):
+    day = dt.date(2026, 1, 12)
+    sessions = [(10 + k, 1, 1, day + dt.timedelta(days=k), T0) for k in range(4)]
+    students = [
+        (1, "S1", "Sam One", "s1@example.test", 1, 3, 300),
+        (4, "S1", "Sam One", "s1b@example.test", 1, 6, 300),  # a second row with the same identity
+        (2, "S2", "Sal Two", "s2@example.test", 1, 4, 300),
+    ]
+    enrol = [(1, 1, 1, T0), (2, 4, 1, T0), (3, 2, 1, T0)]
+    marks = [
+        (1, 10, 1, "Present", T0),
+        (2, 11, 1, "Present", T0),
+        (3, 11, 4, "Present", T0),
+        (4, 12, 4, "Present", T0),
+        (5, 13, 4, "Present", T0),
+    ]
+    t = campus(spark, student=students, student_course=enrol, attendance_session=sessions, attendance_record=marks)
+    rows = {(r.matric_no, r.course_id): r for r in R.eligibility_report(t).collect()}
+    assert len(rows) == 2
+    s1 = rows[("S1", 1)]
+    assert (s1.total_sessions, s1.sessions_present, s1.eligible) == (4, 4, "Yes")
+    assert rows[("S2", 1)].sessions_present == 0
