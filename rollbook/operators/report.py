@@ -536,3 +536,32 @@ def kpi_counts(t: Tables) -> DataFrame:
         F.count_distinct("course_id").alias("courses")
     )
     return users.select("users", lecturers.scalar().alias("lecturers"), courses.scalar().alias("courses"))
+
+
+def course_attendance_by_level(t: Tables) -> DataFrame:
+    """Per course and student level: enrolments, sessions owed, sessions
+    attended and the Present share, to compare attendance across years.
+
+    Built from the per-enrolment counts of ``student_attendance``; students
+    without a profile have no level and are left out.
+    """
+    att = student_attendance(t).join(t.student.select("student_id", "level"), "student_id")
+    return (
+        att.groupBy("course_id", "course_code", "level")
+        .agg(
+            F.count(F.lit(1)).alias("enrolments"),
+            F.sum("total").alias("sessions_owed"),
+            F.sum("present").alias("sessions_attended"),
+        )
+        .withColumn(
+            "present_share", F.when(F.col("sessions_owed") > 0, F.col("sessions_attended") / F.col("sessions_owed"))
+        )
+    )
+
+
+def report_at_threshold(t: Tables, threshold: DataFrame) -> DataFrame:
+    """The report classified at a threshold given as a one-row frame with a
+    ``threshold`` column (such as the one the queued requests leave), read
+    as a scalar subquery."""
+    value = threshold.select(F.col("threshold").cast("double")).scalar()
+    return classify(report_counts(t), value).select(*REPORT_COLUMNS)

@@ -105,3 +105,13 @@ def eligibility_report_export(spark: SparkSession, root: str, threshold: float =
     rows = materialize(R.report_export_rows(load_tables(spark, root), threshold))
     write_csv(rows, f"{out}/eligibility_report.csv")
     return rows
+
+
+def course_attendance_by_level(spark: SparkSession, root: str) -> DataFrame:
+    return R.course_attendance_by_level(load_tables(spark, root))
+
+
+def report_at_effective_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """The report at the threshold in force after the queued threshold requests."""
+    t = load_tables(spark, root)
+    return R.report_at_threshold(t, effective_threshold(t.change_request))
