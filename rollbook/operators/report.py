@@ -400,7 +400,7 @@ def eligibility_shift(t: Tables, new_threshold: DataFrame | float, old_threshold
 
     ``new_threshold`` may be a one-row frame with a ``threshold`` column,
     computed on the cluster; it is read as a scalar subquery, so no value
-    passes through the driver.
+    passes through the Spark driver.
     """
     counts = report_counts(t)
     if isinstance(new_threshold, DataFrame):
