@@ -301,3 +301,29 @@ def absence_streaks(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
             F.coalesce("current_absence_streak", F.lit(0)).alias("current_absence_streak"),
         )
     )
+
+
+def attendance_by_weekday(t: Tables) -> DataFrame:
+    """Per course and weekday (ISO, Monday = 1): sessions, marks and the Present share.
+
+    Marks are first reduced per session, so the weekday grouping adds one
+    small row per session.
+    """
+    sessions = t.attendance_session.select(
+        "session_id", "course_id", (F.weekday("session_date") + 1).alias("weekday")
+    )
+    per_session = (
+        distinct_marks(t)
+        .groupBy("session_id")
+        .agg(F.count(F.lit(1)).alias("_marks"), F.count_if(F.col("status") == "Present").alias("_present"))
+    )
+    return (
+        sessions.join(per_session, "session_id", "left")
+        .groupBy("course_id", "weekday")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.coalesce(F.sum("_marks"), F.lit(0)).alias("marks"),
+            F.coalesce(F.sum("_present"), F.lit(0)).alias("present"),
+        )
+        .withColumn("present_share", F.when(F.col("marks") > 0, F.col("present") / F.col("marks")))
+    )

@@ -56,3 +56,7 @@ def approx_daily_attendees(spark: SparkSession, root: str) -> DataFrame:
 def absence_streaks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Runs of consecutive missed sessions per enrolment, up to the last recorded day."""
     return A.absence_streaks(load_tables(spark, root), as_of)
+
+
+def attendance_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return A.attendance_by_weekday(load_tables(spark, root))
