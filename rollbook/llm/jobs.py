@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.llm import decontamination, secret_scan, token_counts
+from rollbook.functions.lineage import work_folder
+from rollbook.llm import decontamination, resharding, secret_scan, source_mixing, token_counts
 from rollbook.sources.tables import table_path
 
 
@@ -28,3 +30,29 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Each benchmark item that a document contains."""
     return decontamination.find_benchmark_items(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def shard_of_source(shards: int = 8) -> Column:
+    """The shard that holds a source where documents are stored by source."""
+    return F.pmod(F.crc32(F.coalesce("source", F.lit("")).cast("binary")), F.lit(shards))
+
+
+def even_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """Documents stored by source, moved into shards of equal size; read back from the files written."""
+    stored = resharding.reshard(_read(spark, root, "documents").select("doc_id", "text", "source"), shard_of_source(shards), shards, work_folder(spark, "shards"))
+    return stored.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """What a mix with weights 1, 2, 3 by source takes of each document."""
+    mixed = source_mixing.mix_sources(_read(spark, root, "documents").select("doc_id", "text", "source"))
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d.words)
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws")
