@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import work_folder
-from rollbook.llm import decontamination, resharding, secret_scan, source_mixing, token_counts
+from rollbook.llm import decontamination, near_dedup, resharding, secret_scan, source_mixing, token_counts
 from rollbook.sources.tables import table_path
 
 
@@ -56,3 +56,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = source_mixing.mix_sources(_read(spark, root, "documents").select("doc_id", "text", "source"))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d.words)
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(_read(spark, root, "documents"))

@@ -115,6 +115,6 @@ def mixed_documents(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
     rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in key]).alias("_rest")
     mixed = mix_sources(docs.select(*key, rest), seed=seed, **options)
     columns = [c if c in key else F.col(f"_rest.{c}").alias(c) for c in docs.columns]
-    copies = mixed.select(*columns, F.explode(whole).alias("_draw"))
+    copies = mixed.select(*key, "_rest", F.explode(whole).alias("_draw")).select(*columns, "_draw")
     order = F.xxhash64(F.lit(seed), "_draw", "doc_id", "text")
     return copies.withColumn("_order", order).sortWithinPartitions("_draw.shard", "_order").drop("_draw", "_order")
