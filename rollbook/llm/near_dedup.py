@@ -110,9 +110,11 @@ def _candidates(sketches: DataFrame) -> DataFrame:
         large.select("bucket", "node").join(central, "node")
         .groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(CENTRAL)).alias("part"))
         .agg(F.max(F.struct("met", "node")).alias("best"))
-        .select("bucket", F.col("best.node").alias("hub"))
+        .groupBy("bucket").agg(F.collect_list("best.node").alias("hubs"))
     )
-    many = large.join(picked, "bucket").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    # A node meets the same central ones in several of its buckets; it has one bucket per band at most.
+    met = large.join(picked, "bucket").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
+    many = met.select("node", F.explode("hubs").alias("hub")).where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     return few.unionByName(many).distinct()
 
 
