@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import work_folder
-from rollbook.llm import decontamination, near_dedup, resharding, secret_scan, source_mixing, token_counts
+from rollbook.llm import decontamination, fingerprints, near_dedup, resharding, secret_scan, source_mixing, token_counts, toxicity
 from rollbook.sources.tables import table_path
 
 
@@ -61,3 +61,21 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_dedup.near_duplicates(_read(spark, root, "documents"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label is kept from training: a fifth of all ids."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that aren't held out."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _read(spark, root, "labels").where(~held_out()))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    return fingerprints.fingerprint_edits(_read(spark, root, "documents"))
