@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import work_folder
-from rollbook.llm import decontamination, fingerprints, near_dedup, resharding, secret_scan, source_mixing, token_counts, toxicity
+from rollbook.llm import decontamination, fingerprints, near_dedup, resharding, secret_scan, source_mixing, substring_dedup, token_counts, toxicity
 from rollbook.sources.tables import table_path
 
 
@@ -79,3 +79,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they are."""
     return fingerprints.fingerprint_edits(_read(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document are repeated passages, and a hash of the rest."""
+    cleaned = substring_dedup.remove_repeated_passages(_read(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
