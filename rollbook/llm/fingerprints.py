@@ -89,12 +89,12 @@ def compare(texts: list[str], following: list[str], known: np.ndarray) -> list[p
     return [
         pa.array([len(t) for t in texts], pa.int64()),
         pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
-        *(pa.array([row.astype(">u4").tobytes().hex() for row in x], pa.string()) for x in (own, changed)),
+        *(pa.array([row.astype(">u4").tobytes() for row in x], pa.binary()) for x in (own, changed)),
         *(pa.array(likeness(own, x), pa.float64()) for x in (changed, after)),
     ]
 
 
-COLUMNS = {"n_chars": "long", "edited_sha256": "string", "fingerprint": "string", "edited_fingerprint": "string", "near_edited": "double", "near_next": "double"}
+COLUMNS = {"n_chars": "long", "edited_sha256": "string", "fingerprint": "binary", "edited_fingerprint": "binary", "near_edited": "double", "near_next": "double"}
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     names = ["doc_id", *COLUMNS, "text", "loose"]
 
     def loose(ids: pa.Array, text: str, mark: int) -> pa.RecordBatch:
-        blank = [pa.nulls(1, {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}[t]) for t in COLUMNS.values()]
+        blank = [pa.nulls(1, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64()}[t]) for t in COLUMNS.values()]
         return pa.RecordBatch.from_arrays([ids, *blank, pa.array([text]), pa.array([mark], pa.int32())], names)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -146,4 +146,5 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
             columns = compare(batch.column("text").to_pylist(), batch.column("following").to_pylist(), known.value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names[:-2])
 
-    return walked.where("loose = 0").drop("text", "loose").unionByName(ends.where("loose = 2").drop("loose").mapInArrow(finish, schema))
+    found = walked.where("loose = 0").drop("text", "loose").unionByName(ends.where("loose = 2").drop("loose").mapInArrow(finish, schema))
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
