@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import work_folder
-from rollbook.llm import decontamination, fingerprints, near_dedup, resharding, secret_scan, source_mixing, substring_dedup, token_counts, toxicity
+from rollbook.llm import decontamination, fingerprints, line_dedup, near_dedup, resharding, secret_scan, source_mixing, substring_dedup, token_counts, toxicity
 from rollbook.sources.tables import table_path
 
 
@@ -85,3 +85,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document are repeated passages, and a hash of the rest."""
     cleaned = substring_dedup.remove_repeated_passages(_read(spark, root, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Which lines of each document repeat, exactly or nearly, a line that is kept elsewhere."""
+    return line_dedup.repeated_lines(_read(spark, root, "documents"))
