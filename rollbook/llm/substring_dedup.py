@@ -77,8 +77,8 @@ def _repeated_windows(rows: DataFrame, width: int) -> DataFrame:
     shared = met.groupBy("least").agg(F.count("*").alias("n")).where("n > 1").select("least", (F.col("n") > CROWDED).alias("crowded"))
     suspects = met.distinct().join(shared, "least").groupBy("short_node").agg(F.collect_list(F.struct("least", "crowded")).alias("suspects"))
     # One row of each distinct text; texts are compared by 128 bits from here on.
-    single = rows.groupBy("node").agg(F.min("_id").alias("_id"), F.count("*").alias("copies"))
-    texts = rows.join(single, ["node", "_id"]).withColumn("short_node", F.xxhash64("text")).join(suspects, "short_node")
+    single = rows.groupBy("node", F.xxhash64("text").alias("short_node")).agg(F.min("_id").alias("_id"), F.count("*").alias("copies"))
+    texts = rows.join(single.join(suspects, "short_node"), ["node", "_id"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["bucket", "node", "first", "packed", "other"]
