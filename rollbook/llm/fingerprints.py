@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.lineage import materialize
+from rollbook.functions.lineage import work_folder
 from rollbook.llm.words import Words, mix, slices, text_buffer
 
 #: Share of documents a term of the lexicon is in.  With so many distinct terms
@@ -134,7 +134,9 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([ids, *blank, pa.array([text]), pa.array([mark], pa.int32())], names)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    walked = materialize(ordered.mapInArrow(walk, schema + ", text string, loose int"))
+    stored = work_folder(spark, "fingerprints")
+    ordered.mapInArrow(walk, schema + ", text string, loose int").write.parquet(stored)
+    walked = spark.read.parquet(stored)
     # Two rows for each partition, not for each document.
     ends = walked.where("loose > 0").select("doc_id", "text", "loose")
     order = Window.orderBy("doc_id", "loose")
