@@ -73,7 +73,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     by 64-bit hashes of their words.
     """
     lines = _lines(docs)
-    pairs = materialize(_close_pairs(_sketches(lines)))
+    pairs = materialize(_close_pairs(materialize(_sketches(lines))))
     wanted = pairs.select(F.col("a").alias("line")).unionByName(pairs.select(F.col("b").alias("line"))).distinct()
     texts = materialize(lines.join(wanted, "line").groupBy("line").agg(F.min(F.concat_ws(" ", "words")).alias("text")))
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a").join(texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b")
