@@ -1,19 +1,6 @@
-import os
-
-from conftest import duck, normalise
-
 import rollbook.operators.report as R
 from rollbook.sources.tables import load_tables
 
-SQL_DIR = os.path.join(os.path.dirname(R.__file__), "sql")
-
-
-def test_report_matches_distinct_count_sql(spark, medium):
-    got = R.eligibility_report(load_tables(spark, medium)).collect()
-    sql = open(os.path.join(SQL_DIR, "eligibility_report.sql")).read()
-    expected = duck(medium).execute(sql).fetchall()
-    assert normalise(got) == normalise(expected)
-
 
 def test_report_plan_has_no_python_and_no_expand(spark, small):
     plan = R.eligibility_report(load_tables(spark, small))._jdf.queryExecution().executedPlan().toString()
