@@ -10,6 +10,8 @@ computed on the cluster as a scalar subquery.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -17,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.lineage import materialize
 from rollbook.operators.report import classify, present_counts, session_totals
 from rollbook.schema import DEFAULT_THRESHOLD
 from rollbook.sources.tables import Tables
@@ -31,9 +34,11 @@ def enrolment_features(t: Tables, early_days: int = 14, threshold: float = DEFAU
     early = sessions.where(F.col("session_date") < cutoff).select("session_id", "course_id")
     early_total = early.groupBy("course_id").agg(F.count(F.lit(1)).alias("early_sessions"))
     marks = t.attendance_record.select("session_id", "student_id", "status")
-    early_present = present_counts(marks, early).withColumnRenamed("sessions_present", "early_present")
+    # What was entered later was not known then.
+    known = t.attendance_record.where(F.col("recorded_at") < cutoff).select("session_id", "student_id", "status")
+    early_present = present_counts(known, early).withColumnRenamed("sessions_present", "early_present")
     early_absent = (
-        marks.where(F.col("status") == "Absent")
+        known.where(F.col("status") == "Absent")
         .select("session_id", "student_id")
         .distinct()
         .join(early, "session_id")
@@ -98,9 +103,13 @@ def predict(model, features: DataFrame) -> DataFrame:
     )
 
 
-def early_warning(t: Tables, early_days: int = 14, seed: int = 7) -> DataFrame:
-    """Train on 80% of enrolments and score the held-out 20%."""
-    features = enrolment_features(t, early_days)
-    train_set, test_set = features.randomSplit([0.8, 0.2], seed=seed)
-    model = train(train_set)
-    return predict(model, test_set)
+def early_warning(t: Tables, early_days: int = 14, folds: int = 2) -> DataFrame:
+    """A prediction for every enrolment that has sessions, by a model not trained on it.
+
+    Enrolments fall into folds by a hash of student and course; each fold is
+    scored by a model of all others.
+    """
+    features = materialize(enrolment_features(t, early_days))
+    fold = F.pmod(F.xxhash64("student_id", "course_id"), F.lit(folds))
+    scored = [predict(train(features.where(fold != k)), features.where(fold == k)) for k in range(folds)]
+    return reduce(DataFrame.unionByName, scored)

@@ -15,7 +15,7 @@ from rollbook.functions.text import strip
 from rollbook.schema import DEFAULT_THRESHOLD
 
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL = r"^[+-]?(?i:inf|infinity|nan)$"
+INFINITE = r"^[+-]?(?i:inf|infinity)$"
 RANGE_ERROR = "Threshold must be between 0 and 100 (percent)."
 
 
@@ -29,12 +29,13 @@ def set_threshold(change_request: DataFrame) -> DataFrame:
     req = requests_of(change_request, "set_threshold")
     text = strip(F.col("args.threshold"))
     numeric = F.coalesce(text.rlike(NUMBER), F.lit(False))
-    special = F.coalesce(text.rlike(SPECIAL), F.lit(False))
-    value = F.when(numeric, text.try_cast("decimal(38,10)"))
-    as_double = F.when(numeric | special, text.try_cast("double"))
-    in_range = F.coalesce((value >= 0) & (value <= 100), F.lit(False))
+    infinite = F.coalesce(text.rlike(INFINITE), F.lit(False))
+    # Every digit that can matter: 35 places, with the sign taken from the text's double.
+    value = F.when(numeric, text.try_cast("decimal(38,35)"))
+    as_double = F.when(numeric, text.try_cast("double"))
+    in_range = F.coalesce((value >= 0) & (value <= 100) & (as_double >= 0), F.lit(False))
     error = (
-        F.when(~(numeric | special), F.lit("not_a_number"))
+        F.when(~(numeric | infinite), F.lit("not_a_number"))
         .when(~in_range, F.lit(RANGE_ERROR))
     )
     return req.select(
