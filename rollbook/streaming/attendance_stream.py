@@ -74,12 +74,10 @@ class AttendanceStream:
             "session_id", "student_id", F.col("_w.status").alias("status"), F.col("_w.file_id").alias("file_id"), F.col("_w.record_no").alias("record_no")
         )
 
-    def run(self, source_dir: str, checkpoint: str, max_files: int = 1, fail_at_epoch: int | None = None):
+    def run(self, source_dir: str, checkpoint: str, max_files: int = 1):
         """Run the stream over ``source_dir`` until it has read all available files."""
 
         def handle(batch, epoch):
-            if fail_at_epoch is not None and epoch == fail_at_epoch:
-                raise RuntimeError(f"stopped at epoch {epoch}")
             self.handle(batch, epoch)
 
         stream = self.spark.readStream.schema(UPLOAD).option("maxFilesPerTrigger", max_files).parquet(source_dir)
@@ -89,9 +87,5 @@ class AttendanceStream:
             .trigger(availableNow=True)
             .start()
         )
-        try:
-            query.awaitTermination()
-        except Exception:
-            if fail_at_epoch is None:
-                raise
+        query.awaitTermination()
         return query

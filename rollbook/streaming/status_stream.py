@@ -58,10 +58,8 @@ class StatusStream:
             return self.spark.createDataFrame([], COUNTS)
         return session_counts(latest)
 
-    def run(self, source_dir: str, checkpoint: str, max_files: int = 1, fail_at_epoch: int | None = None):
+    def run(self, source_dir: str, checkpoint: str, max_files: int = 1):
         def handle(batch, epoch):
-            if fail_at_epoch is not None and epoch == fail_at_epoch:
-                raise RuntimeError(f"stopped at epoch {epoch}")
             self.handle(batch, epoch)
 
         marks = self.spark.readStream.schema(SCHEMAS["attendance_record"]).option("maxFilesPerTrigger", max_files).parquet(source_dir)
@@ -73,9 +71,5 @@ class StatusStream:
             .trigger(availableNow=True)
             .start()
         )
-        try:
-            query.awaitTermination()
-        except Exception:
-            if fail_at_epoch is None:
-                raise
+        query.awaitTermination()
         return query
