@@ -1,96 +1,165 @@
-"""Fuzzy removal of repeated lines, in DataFrame operations only.
-
-A line is known by its words: runs of letters and digits in lower case.  Each
-distinct line gets a 64-bit SimHash, cut into five blocks.  Two lines whose
-hashes differ in up to three bits agree on two whole blocks at least, so
-every pair of blocks is a bucket key.  In a bucket, each line is compared with
-the most frequent one, which edited copies derive from.  Pairs whose edit
-similarity is high enough are linked, and one occurrence stays per connected
-group of lines.
+"""Fuzzy removal of repeated lines.
+
+A line is known by its words: runs of letters, digits and characters beyond
+ASCII, in lower case.  Each distinct line gets a 64-bit SimHash, cut into five
+blocks.  Two lines whose hashes differ in up to three bits agree on two whole
+blocks at least, so every pair of blocks is a bucket key.  In a bucket, each
+line is compared with the most frequent one, which edited copies derive from,
+and with those of the least and greatest hash, so that all pairs of up to three
+lines meet.  Pairs whose edit similarity is high enough are linked, and one
+occurrence stays per connected group of lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.lineage import materialize
+from rollbook.functions.lineage import work_folder
 from rollbook.llm.components import connected_groups
+from rollbook.llm.words import Words, mix, slices, text_buffer
 
 #: First bit and mask of each block.
 BLOCKS = ((0, 0x1FFF), (13, 0x1FFF), (26, 0x1FFF), (39, 0x1FFF), (52, 0xFFF))
-#: Differing bits up to which two lines of a bucket are compared.
-FAR = 8
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, at, words, line): each line with its words and their hash, null for a line without words."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode_outer(F.split("text", "\n")).alias("at", "text"))
-    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
-    return lines.select("doc_id", "version", "at", words.alias("words")).withColumn("line", F.when(F.size("words") > 0, F.xxhash64("words")))
-
-
-def _sketches(lines: DataFrame) -> DataFrame:
-    """(line, n, sketch): each distinct line with its number of occurrences and its SimHash."""
-    pair = F.lit(0x0000000100000001)  # counts two bits of a hash at once, 32 apart
-    words = lines.where("line is not null").select("line", F.size("words").alias("size"), F.explode("words").alias("word"))
-    hashed = words.select("line", "size", F.xxhash64("word").alias("h"))
-    counted = hashed.groupBy("line").agg(
-        F.count("*").alias("total"), F.max("size").alias("size"), *[F.sum(F.shiftrightunsigned("h", i).bitwiseAND(pair)).alias(f"c{i}") for i in range(32)]
-    )
-    sketch = F.lit(0).cast("long")
-    for i in range(32):
-        low, high = F.col(f"c{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"c{i}", 32)
-        for bit, count in ((i, low), (i + 32, high)):
-            sketch = sketch.bitwiseOR(F.when(2 * count > F.col("total"), F.lit((1 << bit) - (1 << 64 if bit == 63 else 0))).otherwise(F.lit(0)).cast("long"))
-    return counted.select("line", (F.col("total") / F.col("size")).cast("long").alias("n"), sketch.alias("sketch"))
-
-
-def _close_pairs(sketches: DataFrame) -> DataFrame:
+#: Differing bits up to which two lines of a bucket are compared: about a fifth of the words.
+FAR = 13
+#: Words whose bits are counted in one byte.
+PIECE = 255
+#: ASCII characters other than letters and digits part words.
+PARTED = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], dtype=np.uint8)
+
+
+def _line_bounds(data: np.ndarray, offsets: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, start, end) of every line of the texts that are ``present``."""
+    breaks = np.flatnonzero(data == 10)
+    texts = np.concatenate([np.searchsorted(offsets, breaks, side="right") - 1, present])
+    ends = np.concatenate([breaks, offsets[present + 1]])
+    order = np.lexsort((ends, texts))
+    texts, ends = texts[order], ends[order]
+    starts = offsets[texts]
+    later = np.flatnonzero(texts[1:] == texts[:-1]) + 1
+    starts[later] = ends[later - 1] + 1
+    return texts, starts, ends
+
+
+def simhashes(codes: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The SimHash of each run of ``count`` word codes from ``first`` on; the runs follow each other and none is empty."""
+    pieces = -(-count // PIECE)
+    begin = np.cumsum(pieces) - pieces
+    at = np.repeat(first, pieces) + PIECE * (np.arange(pieces.sum()) - np.repeat(begin, pieces))
+    ones = np.empty((len(at), 8, 8), dtype=np.uint8)
+    for bit in range(8):
+        # Adds up eight bits at once, each in a byte of its own.
+        sums = np.add.reduceat((codes >> np.uint64(bit)) & np.uint64(0x0101010101010101), at)
+        ones[:, :, bit] = sums.astype("<u8").view(np.uint8).reshape(-1, 8)
+    total = np.add.reduceat(ones.reshape(-1, 64), begin, axis=0, dtype=np.int64)
+    return np.packbits(2 * total > count[:, None], axis=1, bitorder="little").view("<u8").ravel()
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per line; SimHash and words stand at a line's first occurrence in the batch only."""
+    for batch in slices(batches):
+        text = batch.column("text")
+        data, offsets = text_buffer(pc.utf8_lower(text))
+        owner, start, end = _line_bounds(data, offsets, np.flatnonzero(text.is_valid().to_numpy(zero_copy_only=False)))
+        words = Words(PARTED[data], offsets)
+        codes = words.codes()
+        first = np.searchsorted(words.start, start)
+        count = np.searchsorted(words.start, end) - first
+        filled = np.flatnonzero(count)
+        line, sketch = np.zeros(len(owner), dtype=np.uint64), np.zeros(len(owner), dtype=np.uint64)
+        new = np.zeros(len(owner), dtype=bool)
+        if len(filled):
+            first, many = first[filled], count[filled]
+            place = np.arange(len(codes)) - np.repeat(first, many)
+            line[filled] = mix(np.add.reduceat(mix(codes + mix(place.astype(np.uint64))), first))
+            sketch[filled] = simhashes(codes, first, many)
+            new[filled[np.unique(line[filled], return_index=True)[1]]] = True
+        # One UTF-16 character for each word, so that edits of words are edits of characters.
+        signs = (codes % np.uint64(0xC000) + np.uint64(0x1000)).astype(">u2")[np.repeat(new, count)]
+        ends = np.concatenate([[0], np.cumsum(np.where(new, 2 * count, 0))]).astype(np.int32)
+        number = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id").take(pa.array(owner)),
+                batch.column("version").take(pa.array(owner)),
+                pa.array(number.astype(np.int32)),
+                pa.array(line.view(np.int64), mask=count == 0),
+                pa.array(sketch.view(np.int64), mask=~new),
+                pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends), pa.py_buffer(signs.tobytes())]),
+            ],
+            ["doc_id", "version", "at", "line", "sketch", "signs"],
+        )
+
+
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    path = work_folder(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _close_pairs(known: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of lines to compare."""
 
     def block(number):
         first, mask = BLOCKS[number]
         return F.shiftrightunsigned("sketch", first).bitwiseAND(F.lit(mask))
 
-    keys = [F.lit(k << 26) + F.shiftleft(block(a), 13) + block(b) for k, (a, b) in enumerate(combinations(range(5), 2))]
-    members = sketches.select("line", "n", "sketch", F.explode(F.array(*keys)).alias("key")).repartition("key")
-    top = members.groupBy("key").agg(F.max(F.struct("n", "line", "sketch")).alias("top"), F.count("*").alias("size")).where("size > 1")
-    near = (F.col("line") != F.col("top.line")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("top.sketch"))) <= FAR)
-    return members.join(top, "key").where(near).select(F.col("line").alias("a"), F.col("top.line").alias("b")).distinct()
+    keys = [(F.lit(k << 26) + F.shiftleft(block(a), 13) + block(b)).cast("int") for k, (a, b) in enumerate(combinations(range(5), 2))]
+    members = known.select("line", "n", "sketch", F.explode(F.array(*keys)).alias("key"))
+    least, greatest = F.struct("sketch", "line"), F.struct("n", "sketch", "line")
+    central = members.groupBy("key").agg(F.min(least).alias("low"), F.max(least).alias("high"), F.max(greatest).alias("top")).where("low <> high")
+    each = F.explode(F.array_distinct(F.array(*[F.struct(f"{c}.sketch", f"{c}.line") for c in ("low", "high", "top")]))).alias("other")
+    near = (F.col("line") != F.col("other.line")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other.sketch"))) <= FAR)
+    found = members.join(central, "key").select("line", "sketch", each).where(near)
+    return found.select(F.least("line", "other.line").alias("a"), F.greatest("line", "other.line").alias("b")).distinct()
+
+
+def _links(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose edit similarity in words is high enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    signs = lines.where("sketch is not null").select("line", "signs").join(wanted, "line", "left_semi").groupBy("line").agg(F.min("signs").alias("signs"))
+    both = pairs.join(signs.select(F.col("line").alias("a"), F.col("signs").alias("x")), "a").join(signs.select(F.col("line").alias("b"), F.col("signs").alias("y")), "b")
+    longer, shorter = F.greatest(F.length("x"), F.length("y")) / 2, F.least(F.length("x"), F.length("y")) / 2
+    edits = F.levenshtein(F.decode("x", "UTF-16BE"), F.decode("y", "UTF-16BE"))
+    return both.where(shorter >= similarity * longer).where(edits <= (1 - similarity) * longer + 1e-9).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Per document: doc_id, version (a hash of its text), n_lines, and removed, the numbers of lines to drop, from 0.
 
     Of each group of lines that are equal or similar, the occurrence with the
-    least doc_id and number stays.  Lines without letters and digits always
-    stay.  Edit similarity is 1 less the edit distance over the longer
-    line's length.  A null text has no lines.  Repeated rows are one document;
-    rows that share an id but not the text are several.  Lines are told apart
-    by 64-bit hashes of their words.
+    least doc_id and number stays.  Lines without words always stay.  Edit
+    similarity is 1 less the number of words to insert, delete or replace over
+    the longer line's number of words.  A null text has no lines.  Repeated rows
+    are one document; rows that share an id but not the text are several.
+    Lines are told apart by 64-bit hashes of their words.
     """
-    lines = _lines(docs)
-    pairs = materialize(_close_pairs(materialize(_sketches(lines))))
-    wanted = pairs.select(F.col("a").alias("line")).unionByName(pairs.select(F.col("b").alias("line"))).distinct()
-    texts = materialize(lines.join(wanted, "line").groupBy("line").agg(F.min(F.concat_ws(" ", "words")).alias("text")))
-    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a").join(texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b")
-    longer, shorter = F.greatest(F.length("x"), F.length("y")), F.least(F.length("x"), F.length("y"))
-    links = both.where(shorter >= similarity * longer).where(F.levenshtein("x", "y") <= (1 - similarity) * longer).select("a", "b")
-    groups = connected_groups(links).select(F.col("node").alias("line"), "root")
+    kind = dict(docs.dtypes)["doc_id"]
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    schema = f"doc_id {kind}, version long, at int, line long, sketch long, signs binary"
+    lines = _stored(texts.mapInArrow(_describe, schema), "lines")
     places = lines.select("doc_id", "version", "at", "line")
-    first = places.where("line is not null").groupBy("line").agg(F.min(F.struct("doc_id", "version", "at")).alias("first"), F.count("*").alias("n"))
-    rooted = first.join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    first = F.min(F.struct("doc_id", "version", "at")).alias("first")
+    known = _stored(lines.where("line is not null").groupBy("line").agg(first, F.count("*").alias("n"), F.max("sketch").alias("sketch")), "distinct-lines")
+    groups = connected_groups(_links(lines, _stored(_close_pairs(known), "line-pairs"), similarity)).select(F.col("node").alias("line"), "root")
+    rooted = known.drop("sketch").join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = rooted.join(kept.drop("n"), "root").select("line", "kept")
-    spare = F.col("kept").isNotNull() & (F.struct("doc_id", "version", "at") != F.col("kept"))
-    return (
+    spare = F.col("kept").isNotNull() & ~F.struct("doc_id", "version", "at").eqNullSafe(F.col("kept"))
+    found = (
         places.join(repeated, "line", "left")
         .groupBy("doc_id", "version")
-        .agg(F.coalesce(F.max("at") + 1, F.lit(0)).alias("n_lines"), F.sort_array(F.collect_set(F.when(spare, F.col("at")))).alias("removed"))
+        .agg((F.max("at") + 1).alias("n_lines"), F.sort_array(F.collect_set(F.when(spare, F.col("at")))).alias("removed"))
     )
+    bare = texts.where("text is null").select("doc_id", "version").distinct()
+    return found.unionByName(bare.select("*", F.lit(0).alias("n_lines"), F.array().cast("array<int>").alias("removed")))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
