@@ -5,9 +5,9 @@ ASCII, in lower case.  Each distinct line gets a 64-bit SimHash, cut into five
 blocks.  Two lines whose hashes differ in up to three bits agree on two whole
 blocks at least, so every pair of blocks is a bucket key.  In a bucket, each
 line is compared with the most frequent one, which edited copies derive from,
-and with those of the least and greatest hash, so that all pairs of up to three
-lines meet.  Pairs whose edit similarity is high enough are linked, and one
-occurrence stays per connected group of lines.
+and with the one before it in order of frequency and hash.  Pairs whose edit
+similarity is high enough are linked, and one occurrence stays per connected
+group of lines.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from rollbook.llm.words import Words, mix, slices, text_buffer
 
 #: First bit and mask of each block.
 BLOCKS = ((0, 0x1FFF), (13, 0x1FFF), (26, 0x1FFF), (39, 0x1FFF), (52, 0xFFF))
-#: Differing bits up to which two lines of a bucket are compared: about a fifth of the words.
-FAR = 13
+#: Differing bits up to which two lines of a bucket are compared.
+FAR = 10
 #: Words whose bits are counted in one byte.
 PIECE = 255
 #: ASCII characters other than letters and digits part words.
@@ -104,6 +104,38 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) from rows in bucket order, the most frequent line first: each line with the one before it and the bucket's first.
+
+    A bucket can begin or end in another partition.  So the first lines of the
+    partition's first and last bucket come out as well, with the bucket's key.
+    """
+    names = ["key", "line", "sketch"]
+    opening = None  # the first row of the bucket that the next batch may continue
+    last = None
+    for batch in batches:
+        key, line, sketch = (batch.column(c).to_numpy() for c in names)
+        if not len(key):
+            continue
+        if opening is None:
+            opening = last = (key[0], line[0], sketch[0])
+            yield _pairs(line[:1], line[:1], key[:1])
+        key, line, sketch = (np.concatenate([[o], [p], c]) for o, p, c in zip(opening, last, (key, line, sketch)))
+        begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        head = np.repeat(begin, np.diff(np.append(begin, len(key))))
+        for other in (head, np.maximum(np.arange(len(key)) - 1, head)):
+            near = (line != line[other]) & (np.bitwise_count((sketch ^ sketch[other]).view(np.uint64)) <= FAR)
+            yield _pairs(line[near], line[other][near], None)
+        opening, last = ((key[i], line[i], sketch[i]) for i in (head[-1], -1))
+    if opening is not None:
+        yield _pairs(np.array([opening[1]]), np.array([opening[1]]), np.array([opening[0]]))
+
+
+def _pairs(a: np.ndarray, b: np.ndarray, key: np.ndarray | None) -> pa.RecordBatch:
+    bucket = pa.nulls(len(a), pa.int32()) if key is None else pa.array(key, pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), bucket], ["a", "b", "key"])
+
+
 def _close_pairs(known: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of lines to compare."""
 
@@ -112,13 +144,13 @@ def _close_pairs(known: DataFrame) -> DataFrame:
         return F.shiftrightunsigned("sketch", first).bitwiseAND(F.lit(mask))
 
     keys = [(F.lit(k << 26) + F.shiftleft(block(a), 13) + block(b)).cast("int") for k, (a, b) in enumerate(combinations(range(5), 2))]
-    members = known.select("line", "n", "sketch", F.explode(F.array(*keys)).alias("key"))
-    least, greatest = F.struct("sketch", "line"), F.struct("n", "sketch", "line")
-    central = members.groupBy("key").agg(F.min(least).alias("low"), F.max(least).alias("high"), F.max(greatest).alias("top")).where("low <> high")
-    each = F.explode(F.array_distinct(F.array(*[F.struct(f"{c}.sketch", f"{c}.line") for c in ("low", "high", "top")]))).alias("other")
-    near = (F.col("line") != F.col("other.line")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other.sketch"))) <= FAR)
-    found = members.join(central, "key").select("line", "sketch", each).where(near)
-    return found.select(F.least("line", "other.line").alias("a"), F.greatest("line", "other.line").alias("b")).distinct()
+    members = known.select(F.explode(F.array(*keys)).alias("key"), (-F.col("n")).alias("rank"), "sketch", "line")
+    order = ("key", "rank", "sketch", "line")
+    found = _stored(members.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compared, "a long, b long, key int"), "bucket-pairs")
+    # Two rows for each partition: buckets that were split are tied together again.
+    ends = found.where("key is not null").select("key", "a")
+    split = ends.join(ends.groupBy("key").agg(F.min("a").alias("b")), "key").where("a <> b").select("a", "b")
+    return found.where("key is null").select("a", "b").unionByName(split).distinct()
 
 
 def _links(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
