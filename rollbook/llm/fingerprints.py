@@ -97,6 +97,26 @@ def compare(texts: list[str], following: list[str], known: np.ndarray) -> list[p
 COLUMNS = {"n_chars": "long", "edited_sha256": "string", "fingerprint": "binary", "edited_fingerprint": "binary", "near_edited": "double", "near_next": "double"}
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, so that moving all texts takes about half the disk."""
+    for batch in batches:
+        texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+        packed = pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed, pa.array([len(t) for t in texts], pa.int64())], ["doc_id", "packed", "size"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The texts again, about ``most`` bytes or one longer text at a time."""
+    for batch in batches:
+        packed, size = batch.column("packed"), batch.column("size").to_numpy()
+        total, low = np.cumsum(size), 0
+        while low < len(size):
+            high = max(low + 1, int(np.searchsorted(total, total[low] - size[low] + most, side="right")))
+            texts = [pa.decompress(packed[i].as_py(), int(size[i]), "zstd", asbytes=True).decode() for i in range(low, high)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[low:high], pa.array(texts, pa.large_string())], ["doc_id", "text"])
+            low = high
+
+
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Each document's fingerprint beside those of its edited text and of the next document.
 
@@ -113,8 +133,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare neighbours; the partition's first and last text are passed on, marked 1 and 2."""
         ids, texts, begun = pa.array([], type=None), [], False
-        for batch in slices(batches):
-            more = [t or "" for t in batch.column("text").to_pylist()]
+        for batch in _unpack(batches):
+            more = batch.column("text").to_pylist()
             if not begun:
                 yield loose(batch.column("doc_id")[:1], more[0], 1)
             ids = pa.concat_arrays([ids, batch.column("doc_id")]) if begun else batch.column("doc_id")
@@ -133,7 +153,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         blank = [pa.nulls(1, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64()}[t]) for t in COLUMNS.values()]
         return pa.RecordBatch.from_arrays([ids, *blank, pa.array([text]), pa.array([mark], pa.int32())], names)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    packed = docs.select("doc_id", "text").mapInArrow(_pack, f"doc_id {kind}, packed binary, size long")
+    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "packed")
     stored = work_folder(spark, "fingerprints")
     ordered.mapInArrow(walk, schema + ", text string, loose int").write.parquet(stored)
     walked = spark.read.parquet(stored)
