@@ -159,8 +159,10 @@ def _links(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     signs = lines.where("sketch is not null").select("line", "signs").join(wanted, "line", "left_semi").groupBy("line").agg(F.min("signs").alias("signs"))
     both = pairs.join(signs.select(F.col("line").alias("a"), F.col("signs").alias("x")), "a").join(signs.select(F.col("line").alias("b"), F.col("signs").alias("y")), "b")
     longer, shorter = F.greatest(F.length("x"), F.length("y")) / 2, F.least(F.length("x"), F.length("y")) / 2
-    edits = F.levenshtein(F.decode("x", "UTF-16BE"), F.decode("y", "UTF-16BE"))
-    return both.where(shorter >= similarity * longer).where(edits <= (1 - similarity) * longer + 1e-9).select("a", "b")
+    most = F.floor((1 - similarity) * longer + 1e-9).cast("int")
+    # With a limit, only cells near the diagonal are computed; -1 means more edits than that.
+    edits = F.call_function("levenshtein", F.decode("x", "UTF-16BE"), F.decode("y", "UTF-16BE"), most)
+    return both.where(shorter >= similarity * longer).where(edits >= 0).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
