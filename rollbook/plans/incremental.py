@@ -58,22 +58,26 @@ class AttendanceLoader:
     def run(self, until: dt.datetime | None = None, now: dt.datetime | None = None, stop_before_commit: bool = False) -> int:
         """Apply the pending files uploaded up to ``until`` (all when None).
 
-        Returns the run number.  ``stop_before_commit`` leaves the run
-        unfinished, as a crash after writing would.
+        Returns the run number, or that of the last committed run (0 without
+        one) if no file is pending; nothing is written then.
+        ``stop_before_commit`` leaves the run unfinished, as a crash after
+        writing would.
         """
         marks, log = self.state()
-        run = self._next_run()
-        folder = f"{self.state_dir}/run-{run:06d}"
         uploads = self.tables.upload_record.where(F.col("file_kind") == "attendance")
-        file_times = uploads.groupBy("file_id").agg(F.min("uploaded_at").alias("_file_at"))
+        file_times = uploads.where("file_id is not null").groupBy("file_id").agg(F.min("uploaded_at").alias("_file_at"))
         pending = file_times.join(log.select("file_id"), "file_id", "left_anti")
         if until is not None:
             pending = pending.where(F.col("_file_at") <= F.lit(until).cast("timestamp_ntz"))
+        if pending.isEmpty():
+            return max(self.committed_runs(), default=0)
+        run = self._next_run()
+        folder = f"{self.state_dir}/run-{run:06d}"
         batch = uploads.join(pending.select("file_id"), "file_id", "left_semi")
         outcomes = write_frame(AI.judge_records(self.tables, batch), folder, "attendance_outcome")
         ts = F.lit(now).cast("timestamp_ntz") if now is not None else None
         write_frame(AI.apply_outcomes(marks, outcomes, ts), folder, "attendance_record")
-        new_log = log.unionByName(AI.file_summary(outcomes).withColumn("run", F.lit(run).cast("bigint")))
+        new_log = log.unionByName(AI.file_summary(outcomes, batch).withColumn("run", F.lit(run).cast("bigint")))
         write_frame(new_log, folder, "applied_files")
         if stop_before_commit:
             return run
