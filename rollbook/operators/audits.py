@@ -64,20 +64,22 @@ def duplicate_day_sessions(t: Tables) -> DataFrame:
 def late_enrolment_sessions(t: Tables) -> DataFrame:
     """Enrolments registered after some of their course's sessions took place.
 
-    Session dates per course are first reduced to (course, date, sessions on
-    that date) so the join to enrolments carries one row per teaching day,
-    not per session.
+    The counts are worked out once per course and registration date and then
+    met by the enrolments, so a course with nearly every student is joined but
+    never aggregated in one task.
     """
     days = t.attendance_session.groupBy("course_id", "session_date").agg(F.count(F.lit(1)).alias("_n"))
     totals = t.attendance_session.groupBy("course_id").agg(F.count(F.lit(1)).alias("total_sessions"))
     enrol = t.student_course.withColumn("_reg_date", F.to_date("registered_at"))
     before = (
-        enrol.join(days, "course_id")
+        enrol.select("course_id", "_reg_date").distinct()
+        .join(days, "course_id")
         .where(F.col("session_date") < F.col("_reg_date"))
-        .groupBy("student_course_id", "student_id", "course_id", "registered_at")
+        .groupBy("course_id", "_reg_date")
         .agg(F.sum("_n").alias("sessions_before"), F.min("session_date").alias("first_missed"))
+        .join(totals, "course_id")
     )
-    return before.join(totals, "course_id").select(
+    return enrol.join(before, ["course_id", "_reg_date"]).select(
         "student_course_id", "student_id", "course_id", "registered_at", "sessions_before", "total_sessions", "first_missed"
     )
 
@@ -327,3 +329,28 @@ def attendance_by_weekday(t: Tables) -> DataFrame:
         )
         .withColumn("present_share", F.when(F.col("marks") > 0, F.col("present") / F.col("marks")))
     )
+
+
+def attendance_by_lecturer_week(t: Tables) -> DataFrame:
+    """Per lecturer and week (from Monday): sessions they created, marks in them and the Present share.
+
+    Marks are counted per session first, so a session with a tenth of all
+    marks adds one row to its lecturer's week.
+    """
+    marks = distinct_marks(t).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("marks"), F.count_if(F.col("status") == "Present").alias("present")
+    )
+    names = t.lecturer.groupBy("lecturer_id").agg(F.min("full_name").alias("full_name"))
+    week = F.date_trunc("week", F.col("session_date")).cast("date").alias("week_start")
+    weeks = (
+        t.attendance_session.select("session_id", "lecturer_id", week)
+        .join(marks, "session_id", "left")
+        .groupBy("lecturer_id", "week_start")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.coalesce(F.sum("marks"), F.lit(0)).alias("marks"),
+            F.coalesce(F.sum("present"), F.lit(0)).alias("present"),
+        )
+    )
+    share = F.when(F.col("marks") > 0, F.col("present") / F.col("marks")).alias("present_share")
+    return weeks.join(names, "lecturer_id", "left").select("lecturer_id", "full_name", "week_start", "sessions", "marks", "present", share)

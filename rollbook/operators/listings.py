@@ -27,9 +27,6 @@ def user_directory(t: Tables) -> DataFrame:
     return t.app_user.select("user_id", "username", "role", _is_active().alias("is_active"))
 
 
-GRAM = 3
-
-
 def _grams(text: F.Column, k: int) -> F.Column:
     """Distinct substrings of length ``k`` of ``text`` (empty when shorter)."""
     return F.array_distinct(
@@ -43,57 +40,24 @@ def _grams(text: F.Column, k: int) -> F.Column:
 def user_search(t: Tables, terms: Iterable[str] | DataFrame) -> DataFrame:
     """Accounts whose lower-cased username contains a lower-cased term.
 
-    A trigram index instead of testing every (term, account) pair: each
-    username is cut into its distinct trigrams; each term of three or more
-    characters is represented by its rarest trigram, looked up by an
-    equi-join, and the few candidates are checked with ``contains``.  Terms
-    shorter than three characters (the empty term included) are matched by
-    joining on all substrings of their exact length, of which a username has
-    at most its length.  '%' and '_' are ordinary characters.
+    Each username is cut into its distinct substrings of the lengths that the
+    terms have, and these meet the terms in an equi-join.  A username has at
+    most its length of them per term length, so the work grows in proportion
+    to accounts and matches.  '%' and '_' are ordinary characters.
     """
-    spark = t.spark
     if isinstance(terms, DataFrame):
         wanted = terms.select(F.col(terms.columns[0]).alias("term"))
     else:
-        wanted = spark.createDataFrame([(x,) for x in terms], "term string")
-    wanted = (
-        wanted.where(F.col("term").isNotNull())
-        .distinct()
-        .withColumn("_needle", F.lower("term"))
-        .withColumn("_len", F.length("_needle"))
-    )
-    users = user_directory(t).withColumn("_hay", F.lower(F.coalesce("username", F.lit(""))))
-    out = ["term", "user_id", "username", "role", "is_active"]
-
-    user_grams = users.select("user_id", F.explode(_grams(F.col("_hay"), GRAM)).alias("_gram")).where(
-        F.length("_gram") == GRAM
-    )
-    frequency = user_grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_freq"))
-    long_terms = wanted.where(F.col("_len") >= GRAM)
-    rarest = (
-        long_terms.select("term", F.explode(_grams(F.col("_needle"), GRAM)).alias("_gram"))
-        .join(frequency, "_gram")
-        .groupBy("term")
-        .agg(F.min(F.struct("_freq", "_gram")).alias("_best"))
-        .select("term", F.col("_best._gram").alias("_gram"))
-    )
-    long_hits = (
-        rarest.join(user_grams, "_gram")
-        .join(long_terms.select("term", "_needle"), "term")
-        .join(users, "user_id")
-        .where(F.col("_hay").contains(F.col("_needle")))
-        .select(*out)
-    )
-
-    short_terms = wanted.where(F.col("_len") < GRAM)
-    short_lengths = short_terms.select("_len").distinct()
+        wanted = t.spark.createDataFrame([(x,) for x in terms], "term string")
+    wanted = wanted.where(F.col("term").isNotNull()).distinct().withColumn("_needle", F.lower("term"))
+    lengths = wanted.select(F.length("_needle").alias("n")).agg(F.collect_set("n")).scalar()
+    hay = F.lower(F.coalesce("username", F.lit("")))
     pieces = (
-        users.withColumn("_len", F.explode(F.sequence(F.lit(0), F.least(F.length("_hay"), F.lit(GRAM - 1)))))
-        .join(F.broadcast(short_lengths), "_len")
-        .withColumn("_needle", F.explode(_grams(F.col("_hay"), F.col("_len"))))
+        user_directory(t)
+        .withColumn("_len", F.explode(F.array_intersect(F.sequence(F.lit(0), F.length(hay)), lengths)))
+        .withColumn("_needle", F.explode(_grams(hay, F.col("_len"))))
     )
-    short_hits = pieces.join(short_terms, ["_len", "_needle"]).select(*out)
-    return long_hits.unionByName(short_hits)
+    return pieces.join(wanted, "_needle").select("term", "user_id", "username", "role", "is_active")
 
 
 def assigned_courses(t: Tables) -> DataFrame:

@@ -19,12 +19,14 @@ execution, which broadcasts by measured size and splits skewed partitions
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.ids import with_position
+from rollbook.operators.settings import stored_threshold
 from rollbook.schema import DEFAULT_THRESHOLD, LEVELS
 from rollbook.sources.tables import Tables
 
@@ -119,25 +121,6 @@ def classify(df: DataFrame, threshold: float | Column = DEFAULT_THRESHOLD) -> Da
     )
 
 
-def enrolment_spine(t: Tables, **filters) -> DataFrame:
-    """Enrolments joined to student identity and course, with the course's
-    current lecturer.  Repeated enrolments are not collapsed here; the
-    report's grouping does that.
-
-    Filters are applied here, before any aggregation, so they prune the
-    spine and reach the scans.
-    """
-    course = t.course.select("course_id", "course_code", "course_title", "lecturer_id")
-    spine = (
-        t.student_course.select("student_id", "course_id")
-        .join(student_identity(t), "student_id")
-        .join(course, "course_id")
-    )
-    for cond in _filter_conditions(**filters):
-        spine = spine.where(cond)
-    return spine
-
-
 def _filter_conditions(department=None, course_id=None, course_code=None, level=None, lecturer_id=None):
     if department is not None:
         yield F.col("department") == F.lit(department)
@@ -154,13 +137,13 @@ def _filter_conditions(department=None, course_id=None, course_code=None, level=
 GROUP_COLUMNS = REPORT_KEY + ["course_code", "course_title"]
 
 
-def report_counts(t: Tables, **filters) -> DataFrame:
-    """Report rows with ``total_sessions`` and ``sessions_present``, unclassified.
+def present_by_row(t: Tables) -> DataFrame:
+    """Per report row: the student's identity, course_id and sessions_present (NULL for none).
 
     Enrolments are de-duplicated on the narrow (student, course) key and met
     by the per-(student, course) Present counts on that same key, so both
     sides share one hash partitioning; the student's identity is attached
-    afterwards in a single join, and the course last.
+    afterwards in a single join.
 
     Two student rows that share a whole identity form one report row whose
     Present sessions are the union of theirs.  Such identities are flagged on
@@ -181,14 +164,12 @@ def report_counts(t: Tables, **filters) -> DataFrame:
         .withColumn("_shared", F.coalesce("_shared", F.lit(False)))
         .drop("_idh")
     )
-    course = t.course.select("course_id", "course_code", "course_title", "lecturer_id")
-    sessions = t.attendance_session
-    present = present_sessions(t.attendance_record, sessions)
+    present = present_sessions(t.attendance_record, t.attendance_session)
     per_student = present.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("sessions_present"))
     enrol = t.student_course.select("student_id", "course_id").distinct()
     rows = enrol.join(per_student, ["student_id", "course_id"], "left").join(flagged, "student_id")
 
-    single = rows.where(~F.col("_shared")).join(course, "course_id")
+    single = rows.where(~F.col("_shared"))
     shared_rows = rows.where(F.col("_shared")).select("student_id", "course_id", *IDENTITY)
     shared_present = (
         present.join(shared_rows, ["student_id", "course_id"])
@@ -200,15 +181,18 @@ def report_counts(t: Tables, **filters) -> DataFrame:
     shared = (
         shared_rows.select(*IDENTITY, "course_id")
         .distinct()
-        .join(course, "course_id")
         .join(shared_present, IDENTITY + ["course_id"], "left")
     )
-    out = single.select(*GROUP_COLUMNS, "lecturer_id", "sessions_present").unionByName(
-        shared.select(*GROUP_COLUMNS, "lecturer_id", "sessions_present")
-    )
+    columns = [*IDENTITY, "course_id", "sessions_present"]
+    return single.select(*columns).unionByName(shared.select(*columns))
+
+
+def report_counts(t: Tables, **filters) -> DataFrame:
+    """Report rows with ``total_sessions`` and ``sessions_present``, unclassified."""
+    out = present_by_row(t).join(t.course.select("course_id", "course_code", "course_title", "lecturer_id"), "course_id")
     for cond in _filter_conditions(**filters):
         out = out.where(cond)
-    return out.join(session_totals(sessions), "course_id", "left").select(
+    return out.join(session_totals(t.attendance_session), "course_id", "left").select(
         *GROUP_COLUMNS,
         F.coalesce("total_sessions", F.lit(0)).alias("total_sessions"),
         F.coalesce("sessions_present", F.lit(0)).alias("sessions_present"),
@@ -324,9 +308,28 @@ def _eligible_counts() -> list[Column]:
 
 
 def eligibility_by_course(t: Tables, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per course: rows, yes, no, na and the eligible share of yes + no."""
-    out = eligibility_report(t, threshold).groupBy("course_id").agg(
-        F.min("course_code").alias("course_code"), *_eligible_counts()
+    """Per course: rows, yes, no, na and the eligible share of yes + no.
+
+    Rows are counted per number of attended sessions before courses are
+    joined, so a course with nearly every student doesn't fill one task.
+    """
+    attended = F.coalesce("sessions_present", F.lit(0)).alias("sessions_present")
+    counts = present_by_row(t).groupBy("course_id", attended).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (
+        counts.join(t.course.select("course_id", "course_code"), "course_id")
+        .join(session_totals(t.attendance_session), "course_id", "left")
+        .withColumn("total_sessions", F.coalesce("total_sessions", F.lit(0)))
+    )
+
+    def having(value: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("eligible") == value, F.col("_n"))), F.lit(0))
+
+    out = classify(counts, threshold).groupBy("course_id").agg(
+        F.min("course_code").alias("course_code"),
+        F.sum("_n").alias("rows"),
+        having("Yes").alias("yes"),
+        having("No").alias("no"),
+        having("N/A").alias("na"),
     )
     decided = F.col("yes") + F.col("no")
     return out.withColumn(
@@ -460,6 +463,57 @@ def student_attendance(t: Tables) -> DataFrame:
     )
 
 
+def eligibility_outlook(t: Tables, as_of: dt.date) -> DataFrame:
+    """Per enrolment, how many more sessions the stored threshold needs, and whether enough are left.
+
+    A session dated after ``as_of`` is left unless the student is already
+    marked Present in it; earlier sessions without such a mark are missed.
+    """
+    later = t.attendance_session.where(F.col("session_date") > F.lit(as_of))
+    ahead = session_totals(later).withColumnRenamed("total_sessions", "_ahead")
+    done = present_counts(t.attendance_record, later).withColumnRenamed("sessions_present", "_done")
+    rows = (
+        student_attendance(t)
+        .join(ahead, "course_id", "left")
+        .join(done, ["student_id", "course_id"], "left")
+        .withColumn("sessions_left", F.coalesce("_ahead", F.lit(0)) - F.coalesce("_done", F.lit(0)))
+        .withColumn("_threshold", stored_threshold(t.system_setting))
+    )
+    # The division may round either way, so the counts beside the exact one are tried too.
+    exact = F.ceil(F.col("_threshold") * F.col("total") / F.lit(100.0))
+    enough = F.filter(F.array(exact - 1, exact, exact + 1), lambda m: m / F.col("total") * F.lit(100.0) >= F.col("_threshold"))
+    needed = F.when(F.col("total") > 0, F.greatest(F.array_min(enough) - F.col("present"), F.lit(0)).cast("bigint"))
+    outlook = (
+        F.when(F.col("total") == 0, "N/A")
+        .when(F.col("needed") == 0, "reached")
+        .when(F.col("needed") <= F.col("sessions_left"), "possible")
+        .otherwise("lost")
+    )
+    return rows.withColumn("needed", needed).select(
+        "student_id", "course_id", "total", "present", "sessions_left", "needed", outlook.alias("outlook")
+    )
+
+
+def report_changes(before: Tables, after: Tables) -> DataFrame:
+    """Report rows whose attended sessions differ between two states of the marks, at the stored threshold."""
+
+    def side(t: Tables, name: str) -> DataFrame:
+        rows = classify(report_counts(t).withColumn("_threshold", stored_threshold(t.system_setting)), F.col("_threshold"))
+        return rows.select(*REPORT_KEY, "course_code", "total_sessions", F.struct("sessions_present", "eligible").alias(name))
+
+    old, new = side(before, "old"), side(after, "new")
+    both = old.unionByName(new, allowMissingColumns=True).groupBy(*REPORT_KEY, "course_code", "total_sessions")
+    return both.agg(F.max("old").alias("old"), F.max("new").alias("new")).where("old.sessions_present <> new.sessions_present").select(
+        *REPORT_KEY,
+        "course_code",
+        "total_sessions",
+        F.col("old.sessions_present").alias("present_before"),
+        F.col("new.sessions_present").alias("present_after"),
+        F.col("old.eligible").alias("eligible_before"),
+        F.col("new.eligible").alias("eligible_after"),
+    )
+
+
 def student_progress(t: Tables, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The student page's per-course view: one-place percent, fraction, verdict."""
     att = student_attendance(t)

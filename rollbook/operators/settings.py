@@ -8,7 +8,7 @@ wins; with none the stored default 80.00 stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import strip
@@ -66,6 +66,12 @@ def effective_threshold(change_request: DataFrame) -> DataFrame:
     )
 
 
+def stored_threshold(system_setting: DataFrame) -> Column:
+    """The threshold that the settings table holds in row 1, or the default without that row."""
+    row = system_setting.where("setting_id = 1").agg(F.max("attendance_threshold").cast("double").alias("threshold"))
+    return row.select(F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))).scalar()
+
+
 def threshold_state(change_request: DataFrame) -> DataFrame:
     """The settings table after the requests: one row, id 1."""
     ok = set_threshold(change_request).where("ok")

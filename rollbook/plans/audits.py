@@ -60,3 +60,7 @@ def absence_streaks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def attendance_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     return A.attendance_by_weekday(load_tables(spark, root))
+
+
+def attendance_by_lecturer_week(spark: SparkSession, root: str) -> DataFrame:
+    return A.attendance_by_lecturer_week(load_tables(spark, root))

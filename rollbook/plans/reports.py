@@ -6,6 +6,8 @@ name, plus the report's own parameters with their documented defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import early_warning as EW
@@ -115,3 +117,7 @@ def report_at_effective_threshold(spark: SparkSession, root: str) -> DataFrame:
     """The report at the threshold in force after the queued threshold requests."""
     t = load_tables(spark, root)
     return R.report_at_threshold(t, effective_threshold(t.change_request))
+
+
+def eligibility_outlook(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 1, 30)) -> DataFrame:
+    return R.eligibility_outlook(load_tables(spark, root), as_of)

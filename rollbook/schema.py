@@ -46,6 +46,11 @@ SCHEMAS: dict[str, str] = {
         "file_id BIGINT, file_kind STRING, session_id BIGINT, uploaded_by BIGINT, "
         "uploaded_at TIMESTAMP_NTZ, record_no INT, cells ARRAY<STRING>"
     ),
+    "portal_upload": (
+        "file_id BIGINT, session_id BIGINT, uploaded_by BIGINT, uploaded_at TIMESTAMP_NTZ, "
+        "record_no INT, cells ARRAY<STRING>"
+    ),
+    "system_setting": "setting_id BIGINT, attendance_threshold DECIMAL(5,2), updated_at TIMESTAMP_NTZ",
     "change_request": (
         "seq BIGINT, requested_at TIMESTAMP_NTZ, requested_by BIGINT, kind STRING, "
         "target_id BIGINT, args STRUCT<full_name: STRING, email: STRING, level: STRING, "

@@ -60,9 +60,16 @@ class AttendanceStream:
         marks = self.store.read_last("attendance_record", SCHEMAS["attendance_record"])
         marks = marks if marks is not None else self.tables.attendance_record
         stored_outcomes = self.spark.read.schema(OUTCOME).parquet(self.store.path("outcomes", tag))
-        self.store.write(AI.apply_outcomes(marks, stored_outcomes), "attendance_record", tag)
+        self.store.write(AI.apply_outcomes(marks, self._not_outranked(stored_outcomes)), "attendance_record", tag)
         self.store.commit(epoch, tag)
 
+    def _not_outranked(self, outcomes: DataFrame) -> DataFrame:
+        """The ok ones of new ``outcomes`` that are later than what earlier batches applied to the same mark."""
+        pair, rank = ["session_id", "student_id"], F.struct(*AI.ORDER)
+        ok = outcomes.where("ok")
+        applied = self.outcomes().where("ok").join(ok.select(*pair), pair, "left_semi").groupBy(*pair).agg(F.max(rank).alias("_applied"))
+        return ok.join(applied, pair, "left").where(F.col("_applied").isNull() | (rank > F.col("_applied"))).drop("_applied")
+
     def outcomes(self) -> DataFrame:
         return self.store.read_all("outcomes", OUTCOME)
 
