@@ -7,7 +7,11 @@ candidate's content has been decoded and parses as what it seems to be:
 * ``jwt``: a signed token whose header is JSON that names an algorithm;
 * ``pem``: a private key block whose base64 body is a DER structure or an
   OpenSSH key;
-* ``key64``, ``keyhex``: a bare base64 or hex run that holds the same.
+* ``key64``, ``keyhex``: a bare base64 run, or a hex run in either case, that
+  holds the same.
+
+The body of a private key block may stand in a JSON string or source code, with
+its line breaks, slashes and padding escaped.
 
 A DER structure counts only if its nested lengths fill it to the last byte.
 """
@@ -32,8 +36,12 @@ KINDS = ("assign", "access", "hex", "jwt", "pem", "key64", "keyhex")
 ASSIGN = re.compile(r"""(?ai:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: Hex runs that are decoded besides those of HEX: a key in one case can stand right after a letter in the other.
+MORE_HEX = (re.compile(r"[0-9A-F]{24,}"), re.compile(r"[0-9A-Fa-f]{24,}"))
 JWT = re.compile(r"eyJ[A-Za-z0-9_-]{5,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+(?:[nrt/]|u003[dD]))+)-----END \1-----")
+#: What an escaped body has in place of blanks and padding, and the backslashes before its slashes.
+ESCAPED = re.compile(r"\\+(?:[nrt]|u003[dD])?")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 
 #: DER tags that may stand in a key structure: whole numbers, strings, null,
@@ -102,19 +110,22 @@ def is_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def is_hex_key(text: str) -> bool:
+    """Whether a hex run is a DER structure."""
+    return text.startswith("30") and len(text) % 2 == 0 and is_der(bytes.fromhex(text))
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then kind; positions in code points."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end() - m.start(1) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        found.append((m.start(), 2, m.end()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_der(bytes.fromhex(m[0])):
-            found.append((m.start(), 6, m.end()))
+    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    found += {(m.start(), 6, m.end()) for pattern in (HEX, *MORE_HEX) for m in pattern.finditer(text) if is_hex_key(m[0])}
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in JWT.finditer(text) if is_token(m[0])]
     if "PRIVATE KEY-----" in text:
         for m in PEM.finditer(text):
-            body = decode64("".join(m[2].split()))
+            body = decode64("".join(ESCAPED.sub("", m[2]).split()))
             if is_der(body) or is_ssh(body):
                 found.append((m.start(), 4, m.end()))
     for m in BASE64.finditer(text):

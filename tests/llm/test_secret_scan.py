@@ -46,6 +46,23 @@ def test_structure_decides():
     assert kinds(token({"alg": "HS256"})) == ["jwt"] and kinds(token({"typ": "x"})) == []
 
 
+def test_keys_in_upper_case_hex():
+    upper = KEY.hex().upper()
+    assert find_secrets(f"x {upper} y") == [(2, 2 + len(upper), "keyhex")]
+    assert kinds(upper[:-2]) == [] and kinds(f"a{upper}") == ["keyhex"] and kinds(f"A{KEY.hex()}") == ["hex", "keyhex"]
+    assert "keyhex" in kinds(upper[:40] + KEY.hex()[40:])
+
+
+def test_private_keys_inside_json_strings():
+    body = base64.b64encode(field(0x30, field(0x02, b"\0") + field(0x04, b"\xff" * 99))).decode()
+    assert "/" in body and body.endswith("=")
+    block = "\r\n".join(["-----BEGIN PRIVATE KEY-----", body[:64], body[64:], "-----END PRIVATE KEY-----", ""])
+    once = json.dumps({"private_key": block})
+    for text in (once, json.dumps(once), once.replace("/", "\\/").replace("=", "\\u003d")):
+        assert [text[a:b][:10] + text[a:b][-8:] for a, b, k in find_secrets(text) if k == "pem"] == ["-----BEGINKEY-----"]
+        assert "pem" not in kinds(text.replace(body[:8], ""))
+
+
 def test_odd_rows(spark):
     rows = [(1, "token=abcdef", "x"), (2, None, "y"), (3, "", None), (1, "token=abcdef", "x"), (None, "a " * 50000 + B64, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
