@@ -7,9 +7,11 @@ that agree on all samples of a band become candidates, and candidates are
 verified on their full bags.
 
 Equal texts are one node throughout.  In a band's bucket with few nodes, all
-of them are compared; in a larger one, each node is compared with the
+of them are compared; in a larger one, each node is first compared with the
 bucket's most central ones, those that share the most buckets with others.
 An original is more central than its edited copies, so the copies meet it.
+Nodes of a large bucket that are in different groups after that are compared
+with each other, so that no pair of a bucket is left open.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,10 @@ CLASSES = 1 << 16
 ROWS, BANDS = 3, 12
 #: Nodes in a bucket that are all compared, and central nodes of a larger one.
 SMALL, CENTRAL = 16, 16
+#: Nodes of a large bucket that stand in one block; blocks meet two by two.
+BLOCK = 1024
+#: Sums that a bag is folded into, to tell most unlike bags apart without comparing them in full.
+FOLDS = 256
 
 _GRID = np.concatenate([np.linspace(0, 1, 20_000, endpoint=False), np.linspace(1, 30, 60_000)])
 #: 4,096 evenly spaced quantiles of the gamma distribution with shape 2.
@@ -96,8 +103,8 @@ def _row_id():
     return F.coalesce("doc_id", F.lit((1 << 63) - 1))
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of nodes to compare."""
+def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pairs, large): distinct pairs (a, b) of nodes to compare first, and (bucket, node, n) of buckets where not all have met."""
     members = materialize(sketches.select("node", F.explode("bands").alias("bucket")))
     sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     shared = members.join(sizes, "bucket")
@@ -115,7 +122,56 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     # A node meets the same central ones in several of its buckets; it has one bucket per band at most.
     met = large.join(picked, "bucket").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
     many = met.select("node", F.explode("hubs").alias("hub")).where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    return few.unionByName(many).distinct()
+    return few.unionByName(many).distinct(), large
+
+
+def _cells(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """(bucket, low, high, block, node, root): the nodes of two blocks of a bucket, or of one, for buckets with several groups."""
+    rooted = materialize(large.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    parted = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("bucket")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = rooted.join(parted, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return met.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "root")
+
+
+def tied(cell: pa.Table, weight: np.ndarray, similarity: float) -> pa.Table:
+    """Links (a, b) that tie the groups of a cell together wherever two of their nodes are alike.
+
+    Nodes that are already tied need no comparison.  Folding can only bring two
+    bags closer, so those whose folded sums are too far apart are unlike.
+    """
+    node, bag = cell["node"].to_pylist(), [np.frombuffer(x, dtype=np.uint32) for x in cell["bag"].to_pylist()]
+    block, group = cell["block"].to_numpy(), cell["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    folded = np.empty((2, len(node), FOLDS), dtype=np.float32)
+    for i, ids in enumerate(bag):
+        folded[0, i] = np.bincount(ids % FOLDS, weight[ids >> 16], FOLDS)
+        folded[1, i] = np.bincount(np.unique(ids) % FOLDS, minlength=FOLDS)
+    total = folded.sum(axis=2)
+    main = group == np.bincount(group).argmax()
+    apart = (1 - similarity) / (1 + similarity) + 1e-4
+    links = []
+    for i in np.flatnonzero(~main):
+        later = main | (np.arange(len(node)) > i)
+        others = np.flatnonzero(later & (group != group[i]) & ((block != block[i]) | (cell["low"][0] == cell["high"][0])))
+        near = np.zeros(len(others), dtype=bool)
+        for sums, all_ in zip(folded, total):
+            near |= np.abs(sums[others] - sums[i]).sum(axis=1) <= apart * (all_[others] + all_[i])
+        for j in others[near]:
+            if group[j] != group[i] and max(similarity_of(bag[i], bag[j], weight)) >= similarity:
+                links.append((node[i], node[j]))
+                group[group == group[j]] = group[i]
+    return pa.table({c: pa.array([x[k] for x in links], type=pa.binary()) for k, c in enumerate("ab")})
+
+
+def _merged(groups: DataFrame, large: DataFrame, packed: DataFrame, weight: Broadcast, similarity: float) -> DataFrame:
+    """``groups``, merged where nodes of a large bucket are alike."""
+
+    def tie(cell: pa.Table) -> pa.Table:
+        return tied(cell, weight.value, similarity)
+
+    links = _cells(large, groups).join(packed, "node").groupBy("bucket", "low", "high").applyInArrow(tie, "a binary, b binary")
+    return connected_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
 
 
 def group_texts(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -151,7 +207,8 @@ def group_texts(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> tup
 
     kind = dict(docs.dtypes)["doc_id"]
     sketched = materialize(rows.mapInArrow(sketch, f"doc_id {kind}, node binary, bands array<long>"))
-    pairs = materialize(_candidates(sketched.groupBy("node").agg(F.first("bands").alias("bands"))))
+    pairs, large = _candidates(sketched.groupBy("node").agg(F.first("bands").alias("bands")))
+    pairs = materialize(pairs)
     wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     reader = sketched.groupBy("node").agg(F.min(_row_id()).alias("_id")).join(wanted, "node")
 
@@ -177,7 +234,8 @@ def group_texts(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> tup
         .join(packed.select(F.col("node").alias("b"), F.col("bag").alias("other")), "b")
         .select("a", "b", "bag", "other")
     )
-    return sketched.select("doc_id", "node"), connected_groups(both.mapInArrow(verify, "a binary, b binary"))
+    groups = connected_groups(both.mapInArrow(verify, "a binary, b binary"))
+    return sketched.select("doc_id", "node"), _merged(groups, large, packed, weight, similarity)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:

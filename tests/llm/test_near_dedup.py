@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from rollbook.llm import near_dedup
 from rollbook.llm.near_dedup import bags, drop_near_duplicates, near_duplicates, sample
 
 
@@ -54,3 +56,22 @@ def test_groups_hold_all_close_pairs(spark):
     kept = drop_near_duplicates(docs).collect()
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == sorted(set(group.values()))
     assert near_duplicates(docs.limit(0)).count() == 0 and drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_all_nodes_of_a_large_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 50)
+    rng = np.random.default_rng(3)
+    # 300 texts share one bucket; only neighbours two by two are alike, and 0 to 9 are one group already.
+    own = rng.integers(0, 1 << 32, (150, 100), dtype=np.uint64).astype(np.uint32)
+    rows = []
+    for i in range(300):
+        bag = own[i // 2].copy()
+        bag[: 5 * (i % 2)] += np.uint32(1)
+        rows.append((i.to_bytes(4, "big"), np.sort(bag).tobytes()))
+    packed = spark.createDataFrame(rows, "node binary, bag binary")
+    _, large = near_dedup._candidates(packed.select("node", F.array(F.lit(7).cast("long")).alias("bands")))
+    groups = spark.createDataFrame([(rows[i][0], rows[0][0]) for i in range(10)], "node binary, root binary")
+    weight = spark.sparkContext.broadcast(np.ones(near_dedup.CLASSES, dtype=np.float32))
+    got = near_dedup._merged(groups, large, packed, weight, 0.8).collect()
+    root = {int.from_bytes(r.node, "big"): int.from_bytes(r.root, "big") for r in got}
+    assert root == {i: 0 if i < 10 else i - i % 2 for i in range(300)}
