@@ -8,7 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import work_folder
-from rollbook.llm import decontamination, fingerprints, line_dedup, near_dedup, resharding, secret_scan, source_mixing, substring_dedup, token_counts, toxicity
+from rollbook.llm import (
+    alignment,
+    decontamination,
+    fingerprints,
+    importance_resampling,
+    line_dedup,
+    near_dedup,
+    packing,
+    resharding,
+    secret_scan,
+    source_mixing,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 from rollbook.sources.tables import table_path
 
 
@@ -16,6 +30,10 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _tokenizer(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds secrets, with counts per base kind."""
     return secret_scan.secret_digest(secret_scan.scan_secrets(_read(spark, root, "documents")))
@@ -23,8 +41,7 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_counts.count_tokens(_read(spark, root, "documents"), path)
+    return token_counts.count_tokens(_read(spark, root, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +107,22 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Which lines of each document repeat, exactly or nearly, a line that is kept elsewhere."""
     return line_dedup.repeated_lines(_read(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens."""
+    pieces = packing.pack_documents(_read(spark, root, "documents"), _tokenizer(tokenizer_dir, "word_bpe_49k.json"), work_folder(spark, "tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokenizers(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer align in each document."""
+    paths = [_tokenizer(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align_tokens(_read(spark, root, "documents"), *paths)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), work_folder(spark, "links"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's words."""
+    return importance_resampling.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"), longest=1)
