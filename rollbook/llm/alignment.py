@@ -140,7 +140,7 @@ def sum_links(links: np.ndarray, size_a: int, size_b: int) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _aligner(path_a: str, path_b: str) -> tuple[Aligner, Remembered]:
     aligner = Aligner(path_a, path_b)
-    return aligner, Remembered(aligner.align, most=500_000)
+    return aligner, Remembered(aligner.align, most=250_000)
 
 
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -157,7 +157,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, words = _aligner(path_a, path_b)
-        for batch in slices(batches):
+        for batch in slices(batches, size=1 << 20):
             texts = [CUT.split(" " + text) if text else [] for text in batch.column("text").to_pylist()]
             get = words.learn(texts).__getitem__
             numbers, links, groups = np.zeros((len(texts), 4), dtype=np.int64), [], []
