@@ -94,12 +94,32 @@ class Places:
         ]
 
 
+class _Encoder:
+    """Encodes words to bytes of ids, many in one text with a special token after each."""
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        self.kind = np.min_scalar_type(self.tokenizer.get_vocab_size() - 1)
+        self.mark, self.text = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        texts = [self.text.join([*words[i : i + 100], ""]) for i in range(0, len(words), 100)]
+        ids = np.array([i for e in self._encode(texts) for i in e.ids], dtype=self.kind)
+        ends = np.flatnonzero(ids == self.mark)
+        if len(ends) > len(words):  # a word holds the special token itself
+            return [np.array(e.ids, dtype=self.kind).tobytes() for e in self._encode(words)]
+        data, size = ids.tobytes(), self.kind.itemsize
+        return [data[i:j] for i, j in zip([0, *((ends + 1) * size).tolist()], (ends * size).tolist())]
+
+    def _encode(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+
 @lru_cache(maxsize=1)
 def _words(path: str) -> tuple[Remembered, np.dtype]:
     """Ids of words by the tokenizer at ``path``, as bytes, and the narrowest type that holds them."""
-    tokenizer = load_tokenizer(path)
-    kind = np.min_scalar_type(tokenizer.get_vocab_size() - 1)
-    return Remembered(lambda words: [np.array(e.ids, dtype=kind).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]), kind
+    encoder = _Encoder(path)
+    return Remembered(encoder.encode), encoder.kind
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
@@ -126,8 +146,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, folder: str, size: int
     ``offset`` the place in the sequence.  ``end`` follows each document, so a
     null or empty text makes one piece of one token.  Repeated rows are packed
     each for itself; columns other than doc_id and text are not looked at.  An
-    empty table gives no pieces.  The words' tokenizer must not look across
-    blanks.  Token ids are kept below ``folder``.
+    empty table gives no pieces.  The tokenizer must not look across blanks,
+    and must have a special token.  Token ids are kept below ``folder``.
     """
     spark = docs.sparkSession
     tokenise(docs, tokenizer_path, end).withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
