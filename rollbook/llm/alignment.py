@@ -31,6 +31,10 @@ STEPS = 64
 #: Largest number of id pairs, of some 50 bytes each, that is sent to every executor.
 MOST_PAIRS = 2_000_000
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
+#: Words that are encoded as one text.
+RUN = 100
+#: What is known of a word whose bytes a tokenizer doesn't reproduce.
+UNLIKE = np.array([0, 0, 0, 0, 1]).tobytes(), b"", ""
 
 
 def diagonal_cuts(a: np.ndarray, b: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
@@ -81,29 +85,40 @@ class Aligner:
         self.bytes_a = [bytes(map(byte.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
         self.blank = [self.b.piece_to_id("▁")]
 
     def align(self, words: list[str]) -> list[tuple[bytes, bytes, str]]:
         """For each word: its NUMBERS and a flag for one that can't be aligned; (a, b, times) of its links; its groups."""
-        ids_a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        ids_b = [ids if word != " " else self.blank for word, ids in zip(words, self.b.encode([w[1:] for w in words], num_threads=1))]
+        found: dict[str, tuple[bytes, bytes, str]] = {}
+        joined = [w for w in words if w[-1] != " "]  # after these, the next word's blank is a border
+        runs = [joined[i : i + RUN] for i in range(0, len(joined), RUN)] + [[w] for w in words if w[-1] == " "]
         get_a, get_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
-        same = [b"".join(map(get_a, a)) == word.encode() == b"".join(map(get_b, b)) for word, a, b in zip(words, ids_a, ids_b)]
-        done = iter(self._groups([a for a, ok in zip(ids_a, same) if ok], [b for b, ok in zip(ids_b, same) if ok]))
-        unlike = np.array([0, 0, 0, 0, 1]).tobytes(), b"", ""
-        return [next(done) if ok else unlike for ok in same]
-
-    def _groups(self, words_a: list[list[int]], words_b: list[list[int]]) -> Iterator[tuple[bytes, bytes, str]]:
-        if not words_a:
+        while runs:
+            texts = ["".join(run) for run in runs]
+            ids_a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+            ids_b = [ids if text != " " else self.blank for text, ids in zip(texts, self.b.encode([t[1:] for t in texts], num_threads=1))]
+            same = [b"".join(map(get_a, a)) == text.encode() == b"".join(map(get_b, b)) for text, a, b in zip(texts, ids_a, ids_b)]
+            good = [w for run, ok in zip(runs, same) if ok for w in run]
+            a, b = (np.array([i for part, ok in zip(ids, same) if ok for i in part], dtype=np.int64) for ids in (ids_a, ids_b))
+            found.update(zip(good, self._groups(good, a, b)))
+            bad = [run for run, ok in zip(runs, same) if not ok]
+            found.update((run[0], UNLIKE) for run in bad if len(run) == 1)
+            runs = [[w] for run in bad if len(run) > 1 for w in run]
+        return [found[w] for w in words]
+
+    def _groups(self, words: list[str], a: np.ndarray, b: np.ndarray) -> Iterator[tuple[bytes, bytes, str]]:
+        """The same for words that follow one another, given the ids of all their tokens."""
+        if not words:
             return
-        a, b = np.array([i for ids in words_a for i in ids]), np.array([i for ids in words_b for i in ids])
-        ends_a, ends_b = (np.cumsum([len(table[i]) for i in ids.tolist()]) for table, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        word_ends = np.cumsum([0, *(len(w.encode()) for w in words)])
         left, right, closing = overlaps(ends_a, ends_b)
         cut_a, cut_b = np.append(0, left[closing] + 1), np.append(0, right[closing] + 1)
-        word_ends = np.cumsum([len(ids) for ids in words_a])
-        groups = np.searchsorted(cut_a, np.append(0, word_ends))  # the first group of each word
+        tokens_a, tokens_b = (np.searchsorted(ends, word_ends, side="right") for ends in (ends_a, ends_b))
+        groups = np.searchsorted(cut_a, tokens_a)  # the first group of each word
         sizes_a, sizes_b = np.diff(cut_a), np.diff(cut_b)
-        word = np.repeat(np.arange(len(words_a)), np.diff(groups))
+        word = np.repeat(np.arange(len(words)), np.diff(groups))
 
         # Links are counted by distinct ids, so that long groups of few ids stay small.
         group, id_a, times_a = _distinct(np.repeat(np.arange(len(sizes_a)), sizes_a), a, len(self.bytes_a))
@@ -115,17 +130,17 @@ class Aligner:
         links = np.stack([word[group[row]], id_a[row], id_b[other], times_a[row] * times_b[other]])
         links = sum_links(links, len(self.bytes_a), len(self.bytes_b))
 
-        numbers = np.zeros((len(words_a), 5), dtype=np.int64)
-        numbers[:, 0], numbers[:, 1], numbers[:, 2] = [len(x) for x in words_a], [len(x) for x in words_b], np.diff(groups)
+        numbers = np.zeros((len(words), 5), dtype=np.int64)
+        numbers[:, :3] = np.diff([tokens_a, tokens_b, groups]).T
         np.add.at(numbers[:, 3], word, sizes_a * sizes_b)
-        at = np.searchsorted(links[0], np.arange(len(words_a) + 1)).tolist()
-        rows = np.ascontiguousarray(links[1:].T)
+        at = (24 * np.searchsorted(links[0], np.arange(len(words) + 1))).tolist()
+        counted, linked = numbers.tobytes(), links[1:].T.tobytes()
         text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
         sides_a, sides_b = ([",".join(text[i:j]) for i, j in zip(cut, cut[1:])] for text, cut in ((text_a, cut_a.tolist()), (text_b, cut_b.tolist())))
         texts = list(map("|".join, zip(sides_a, sides_b)))
         groups = groups.tolist()
-        for i in range(len(words_a)):
-            yield numbers[i].tobytes(), rows[at[i] : at[i + 1]].tobytes(), ";".join(texts[groups[i] : groups[i + 1]])
+        for i in range(len(words)):
+            yield counted[40 * i : 40 * i + 40], linked[at[i] : at[i + 1]], ";".join(texts[groups[i] : groups[i + 1]])
 
 
 def sum_links(links: np.ndarray, size_a: int, size_b: int) -> np.ndarray:
