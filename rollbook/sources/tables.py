@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.schema import SCHEMAS
+from rollbook.schema import PRIMARY_KEY, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -64,6 +64,14 @@ class Tables(Mapping):
         merged.update(frames)
         return Tables(self.spark, self.root, merged)
 
+    def used_ids(self, name: str) -> DataFrame:
+        """The ids that new rows of a table must exceed: those stored, and the highest ones since deleted.
+
+        The latter come from an ``issued_id`` frame (table, id) where the bundle has one.
+        """
+        ids, issued = self[name].select(PRIMARY_KEY[name]), self.get("issued_id")
+        return ids if issued is None else ids.union(issued.where(issued.table == name).select("id"))
+
     def select(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 
