@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import early_warning as EW
 from rollbook.operators import report as R
+from rollbook.operators import timetable as TT
 from rollbook.functions.lineage import materialize
 from rollbook.operators.settings import effective_threshold
 from rollbook.plans.common import new_run_folder
@@ -121,3 +122,9 @@ def report_at_effective_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def eligibility_outlook(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 1, 30)) -> DataFrame:
     return R.eligibility_outlook(load_tables(spark, root), as_of)
+
+
+def exam_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """An exam slot per course, so that no student has two exams in the same slot."""
+    t = load_tables(spark, root)
+    return TT.exam_slots(t.course, t.student_course)
