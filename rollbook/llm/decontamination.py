@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.columns import keeps_columns
 from rollbook.llm.words import Words, mix, slices, text_buffer, window_codes
 
 #: Bytes of benchmark text that are searched for in one pass over the documents.
@@ -120,6 +121,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 5,
     return spark.createDataFrame([], schema) if out is None else out
 
 
+@keeps_columns("doc_id", "text")
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
 

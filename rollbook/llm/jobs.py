@@ -54,6 +54,11 @@ def shard_of_source(shards: int = 8) -> Column:
     return F.pmod(F.crc32(F.coalesce("source", F.lit("")).cast("binary")), F.lit(shards))
 
 
+def random_shard(shards: int = 8) -> Column:
+    """The shard that holds a document where documents are stored in no order."""
+    return F.pmod(F.xxhash64(F.lit("shard"), "doc_id", "text"), F.lit(shards))
+
+
 def even_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
     """Documents stored by source, moved into shards of equal size; read back from the files written."""
     stored = resharding.reshard(_read(spark, root, "documents").select("doc_id", "text", "source"), shard_of_source(shards), shards, work_folder(spark, "shards"))

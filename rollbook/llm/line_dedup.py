@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import work_folder
+from rollbook.llm.columns import keeps_columns
 from rollbook.llm.components import connected_groups
 from rollbook.llm.words import Words, mix, slices, text_buffer
 
@@ -196,6 +197,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return found.unionByName(bare.select("*", F.lit(0).alias("n_lines"), F.array().cast("array<int>").alias("removed")))
 
 
+@keeps_columns("doc_id", "text")
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` names; all other columns stay."""
     found = repeated_lines(docs, similarity).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "removed")

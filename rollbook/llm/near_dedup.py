@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import materialize
+from rollbook.llm.columns import keeps_columns
 from rollbook.llm.components import connected_groups
 from rollbook.llm.words import Words, mix, shingles, slices, text_buffer
 
@@ -170,7 +171,9 @@ def _merged(groups: DataFrame, large: DataFrame, packed: DataFrame, weight: Broa
     def tie(cell: pa.Table) -> pa.Table:
         return tied(cell, weight.value, similarity)
 
-    links = _cells(large, groups).join(packed, "node").groupBy("bucket", "low", "high").applyInArrow(tie, "a binary, b binary")
+    links = materialize(_cells(large, groups).join(packed, "node").groupBy("bucket", "low", "high").applyInArrow(tie, "a binary, b binary"))
+    if links.isEmpty():
+        return groups
     return connected_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
 
 
@@ -252,8 +255,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     return rows.join(least.join(named, "root").select("node", "group_id", "n_texts"), "node").select("doc_id", "group_id", "n_texts")
 
 
+@keeps_columns("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row of each group of near-duplicates, the one with the least doc_id, with all its columns."""
+    """One row of each group of near-duplicates, the one with the least doc_id, with all its columns.
+
+    Null and empty texts are one group; of repeated rows, one stays.
+    """
     rows, groups = group_texts(docs, width, similarity)
     least = rows.groupBy("node").agg(F.min(_row_id()).alias("_id")).join(groups, "node", "left")
     kept = least.groupBy(F.coalesce("root", "node")).agg(F.min(F.struct("_id", "node")).alias("row")).select("row.node", "row._id")

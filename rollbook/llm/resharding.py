@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.llm.columns import REST, pack, unpack
 
 #: Blocks per old shard.  The plan's size depends on this and the shard counts alone.
 BLOCKS = 512
+OLD = "old_shard_of_row"
 
 
 def least_cost_flow(supply: list[int], capacity: list[int], cost) -> list[list[int]]:
@@ -96,11 +98,11 @@ def reshard(docs: DataFrame, old_shard, shards: int, folder: str) -> DataFrame:
     each get a slot of their own.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    own = [c for c in docs.columns if c not in ("size", "shard", "slot")]
-    rows = docs.select(
+    own = ["doc_id", "text", REST]
+    rows = pack(docs.withColumn(OLD, old_shard.cast("int")), ("doc_id", "text", OLD)).select(
         *own,
         (F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1)).cast("long").alias("size"),
-        old_shard.cast("int").alias("_old"),
+        F.col(OLD).alias("_old"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).cast("int").alias("_block"),
     )
     blocks = rows.groupBy("_old", "_block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
@@ -120,4 +122,5 @@ def reshard(docs: DataFrame, old_shard, shards: int, folder: str) -> DataFrame:
     )
     placed.where(F.col("shard").isin(touched)).write.partitionBy("shard").parquet(folder)
     written = spark.read.schema(placed.schema).parquet(folder)
-    return written.unionByName(placed.where(~F.col("shard").isin(touched))) if len(touched) < shards else written
+    stored = written.unionByName(placed.where(~F.col("shard").isin(touched))) if len(touched) < shards else written
+    return unpack(stored, docs, ("doc_id", "text"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import materialize
+from rollbook.llm.columns import keeps_columns
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: A source's documents are laid out in this many stretches, each ordered by its own task.
@@ -104,17 +105,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     )
 
 
+@keeps_columns("doc_id", "text", "source")
 def mixed_documents(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, in an order shuffled within each task.
 
     Texts stay whole: a copy is there if the mix takes the word in its middle.
+    Rows without words, null texts among them, are never taken.  Repeated rows
+    are mixed each for itself.
     """
     middle = F.floor(F.col("size") / 2)
     whole = F.filter("draws", lambda d: (d.from_word <= middle) & (middle < d.from_word + d.words))
-    key = ["doc_id", "text", "source"]
-    rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in key]).alias("_rest")
-    mixed = mix_sources(docs.select(*key, rest), seed=seed, **options)
-    columns = [c if c in key else F.col(f"_rest.{c}").alias(c) for c in docs.columns]
-    copies = mixed.select(*key, "_rest", F.explode(whole).alias("_draw")).select(*columns, "_draw")
+    mixed = mix_sources(docs, seed=seed, **options)
+    copies = mixed.select(*docs.columns, F.explode(whole).alias("_draw"))
     order = F.xxhash64(F.lit(seed), "_draw", "doc_id", "text")
     return copies.withColumn("_order", order).sortWithinPartitions("_draw.shard", "_order").drop("_draw", "_order")

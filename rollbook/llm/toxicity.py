@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.columns import keeps_columns
 from rollbook.llm.words import slices, text_buffer
 
 #: What a character in disguise may stand for.
@@ -262,6 +263,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
     return docs.mapInArrow(score, docs.withColumn(name, F.lit(0.0)).schema)
 
 
+@keeps_columns("doc_id", "text")
 def drop_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
-    """The documents that score below ``most``."""
+    """The documents that score below ``most``, with all their columns.
+
+    A null text counts as empty.  Repeated rows share their score, so all of them stay or go.
+    """
     return with_toxicity(docs, fit_toxicity(docs, labels), "_toxicity").where(F.col("_toxicity") < most).drop("_toxicity")
