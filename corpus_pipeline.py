@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.lineage import work_folder
 from rollbook.llm import decontamination, near_dedup, resharding, source_mixing, toxicity
-from rollbook.llm.jobs import shard_of_source
+from rollbook.llm.jobs import random_shard
 from rollbook.sources.tables import table_path
 
 
@@ -31,8 +31,11 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def in_even_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training shards: every document with its shard and its slot there."""
-    return resharding.reshard(docs, shard_of_source(), 8, work_folder(spark, "shards"))
+    """The training shards: every document with its shard and its slot there.
+
+    Documents are dealt at random first, so that each shard is a mix of all sources.
+    """
+    return resharding.reshard(docs, random_shard(), 8, work_folder(spark, "shards"))
 
 
 #: (name, function of (spark, docs, sf_dir)), in order; each works on what the one before it kept.
