@@ -28,6 +28,8 @@ from rollbook.llm.words import Words, mix, slices, text_buffer, window_codes
 SHORT = 8
 #: Strings per bucket beyond which its windows are dealt out one by one.
 CROWDED = 1000
+#: Texts that are cleaned before their results are handed on.
+ROWS = 512
 
 
 def window_runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -141,6 +143,15 @@ def _repeated_windows(rows: DataFrame, width: int) -> DataFrame:
     return materialize(single.where("copies > 1").select("node", "copies").join(repeated, "node", "full"))
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace texts by compressed ones, which take less disk where they are moved."""
+    for batch in batches:
+        texts = batch.column("text").cast(pa.large_binary()).to_pylist()
+        packed = pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())
+        size = pa.array([len(t) for t in texts], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("node"), packed, size], ["doc_id", "node", "packed", "size"])
+
+
 def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     """Per row: doc_id, n_words, n_removed, and kept, the other words joined by single blanks.
 
@@ -154,10 +165,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     found = _repeated_windows(rows.withColumn("_id", F.coalesce("doc_id", F.lit((1 << 63) - 1))), width)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in (b.slice(low, ROWS) for b in batches for low in range(0, b.num_rows, ROWS)):
             out = []
-            for text, copies, at in zip(*(batch.column(c).to_pylist() for c in ("text", "copies", "at"))):
-                words = text.encode().split()
+            for packed, size, copies, at in zip(*(batch.column(c).to_pylist() for c in ("packed", "size", "copies", "at"))):
+                words = pa.decompress(packed, size, "zstd", asbytes=True).split()
                 cover = np.zeros(len(words) + 1, dtype=np.int64)
                 if copies and len(words) >= width:
                     cover[0] = 1
@@ -170,4 +181,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    return rows.join(found, "node", "left").select("doc_id", "text", "copies", "at").mapInArrow(clean, f"doc_id {kind}, n_words long, n_removed long, kept string")
+    packed = rows.mapInArrow(_compress, f"doc_id {kind}, node binary, packed binary, size long")
+    return packed.join(found, "node", "left").select("doc_id", "packed", "size", "copies", "at").mapInArrow(clean, f"doc_id {kind}, n_words long, n_removed long, kept string")
