@@ -1,19 +1,22 @@
 """Fuzzy removal of repeated lines.
 
 A line is known by its words: runs of letters, digits and characters beyond
-ASCII, in lower case.  Each distinct line gets a 64-bit SimHash, cut into five
-blocks.  Two lines whose hashes differ in up to three bits agree on two whole
-blocks at least, so every pair of blocks is a bucket key.  In a bucket, each
-line is compared with the most frequent one, which edited copies derive from,
-and with the one before it in order of frequency and hash.  Pairs whose edit
-similarity is high enough are linked, and one occurrence stays per connected
-group of lines.
+ASCII, in lower case.  Each distinct line gets a 64-bit SimHash and, as bucket
+keys, the runs of three words (in short lines also of two) with the smallest
+hashes.  An edit only touches the runs it lies in, so similar lines share a
+key; blocks of the SimHash itself would miss most of them, because one word
+changed in ten already turns nine bits.
+
+In a bucket, each line first meets the most frequent one, which edited copies
+derive from, and the one before it in order of frequency and hash.  Then all
+lines of the bucket that are still in different groups meet.  Pairs whose
+SimHashes are near and whose edit similarity is high enough are linked, and one
+occurrence stays per connected group of lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,12 @@ from rollbook.llm.columns import keeps_columns
 from rollbook.llm.components import connected_groups
 from rollbook.llm.words import Words, mix, slices, text_buffer
 
-#: First bit and mask of each block.
-BLOCKS = ((0, 0x1FFF), (13, 0x1FFF), (26, 0x1FFF), (39, 0x1FFF), (52, 0xFFF))
-#: Differing bits up to which two lines of a bucket are compared.
-FAR = 10
+#: Bucket keys of a line, and the most words of a line that also has runs of two words as keys.
+KEYS, SHORT = 6, 7
+#: Differing bits up to which two lines are compared.  One changed word in five turns 13 bits on average, and hardly ever more than 22.
+FAR = 22
+#: Lines of a bucket that meet those of another such block in one task.
+BLOCK = 4096
 #: Words whose bits are counted in one byte.
 PIECE = 255
 #: ASCII characters other than letters and digits part words.
@@ -63,8 +68,23 @@ def simhashes(codes: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.nda
     return np.packbits(2 * total > count[:, None], axis=1, bitorder="little").view("<u8").ravel()
 
 
+def bucket_keys(codes: np.ndarray, count: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, number of keys of each run) for the ``wanted`` ones of runs of ``count`` word codes that follow each other."""
+    run = np.repeat(np.arange(len(count)), count)
+    left = np.repeat(np.cumsum(count), count) - np.arange(len(codes))
+    two = mix(codes + mix(np.roll(codes, -1)))
+    three = mix(codes + mix(np.roll(two, -1)))
+    pairs = np.flatnonzero(wanted[run] & (left >= 2) & (count[run] <= SHORT))
+    triples = np.flatnonzero(wanted[run] & (left >= 3))
+    owners, hashes = np.concatenate([run[pairs], run[triples]]), np.concatenate([two[pairs], three[triples]])
+    found = np.unique((owners.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
+    owners = (found >> np.uint64(32)).astype(np.int64)
+    least = np.arange(len(found)) - np.searchsorted(owners, owners) < KEYS
+    return found[least].astype(np.uint32).view(np.int32), np.bincount(owners[least], minlength=len(count))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per line; SimHash and words stand at a line's first occurrence in the batch only."""
+    """A row per line; SimHash, bucket keys and words stand at a line's first occurrence in the batch only."""
     for batch in slices(batches):
         text = batch.column("text")
         data, offsets = text_buffer(pc.utf8_lower(text))
@@ -76,12 +96,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = np.flatnonzero(count)
         line, sketch = np.zeros(len(owner), dtype=np.uint64), np.zeros(len(owner), dtype=np.uint64)
         new = np.zeros(len(owner), dtype=bool)
+        keys, many_keys = np.zeros(0, dtype=np.int32), np.zeros(len(owner), dtype=np.int64)
         if len(filled):
             first, many = first[filled], count[filled]
             place = np.arange(len(codes)) - np.repeat(first, many)
             line[filled] = mix(np.add.reduceat(mix(codes + mix(place.astype(np.uint64))), first))
             sketch[filled] = simhashes(codes, first, many)
             new[filled[np.unique(line[filled], return_index=True)[1]]] = True
+            keys, many_keys[filled] = bucket_keys(codes, many, new[filled])
         # One UTF-16 character for each word, so that edits of words are edits of characters.
         signs = (codes % np.uint64(0xC000) + np.uint64(0x1000)).astype(">u2")[np.repeat(new, count)]
         ends = np.concatenate([[0], np.cumsum(np.where(new, 2 * count, 0))]).astype(np.int32)
@@ -93,9 +115,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(number.astype(np.int32)),
                 pa.array(line.view(np.int64), mask=count == 0),
                 pa.array(sketch.view(np.int64), mask=~new),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(many_keys)]).astype(np.int32)), pa.array(keys)),
                 pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends), pa.py_buffer(signs.tobytes())]),
             ],
-            ["doc_id", "version", "at", "line", "sketch", "signs"],
+            ["doc_id", "version", "at", "line", "sketch", "keys", "signs"],
         )
 
 
@@ -138,14 +161,8 @@ def _pairs(a: np.ndarray, b: np.ndarray, key: np.ndarray | None) -> pa.RecordBat
 
 
 def _close_pairs(known: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of lines to compare."""
-
-    def block(number):
-        first, mask = BLOCKS[number]
-        return F.shiftrightunsigned("sketch", first).bitwiseAND(F.lit(mask))
-
-    keys = [(F.lit(k << 26) + F.shiftleft(block(a), 13) + block(b)).cast("int") for k, (a, b) in enumerate(combinations(range(5), 2))]
-    members = known.select(F.explode(F.array(*keys)).alias("key"), (-F.col("n")).alias("rank"), "sketch", "line")
+    """Distinct pairs (a, b) of lines to compare first."""
+    members = known.select(F.explode("keys").alias("key"), (-F.col("n")).alias("rank"), "sketch", "line")
     order = ("key", "rank", "sketch", "line")
     found = _stored(members.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compared, "a long, b long, key int"), "bucket-pairs")
     # Two rows for each partition: buckets that were split are tied together again.
@@ -154,6 +171,21 @@ def _close_pairs(known: DataFrame) -> DataFrame:
     return found.where("key is null").select("a", "b").unionByName(split).distinct()
 
 
+def _pairs_across(known: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of lines that share a bucket and have near SimHashes, but are in different groups.
+
+    Large buckets are cut into blocks, and every two blocks meet in a task of their own.
+    """
+    root = F.coalesce("root", "line").alias("root")
+    members = _stored(known.join(groups, "line", "left").select(F.explode("keys").alias("key"), "line", root, "sketch"), "bucket-members")
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    # In buckets of up to three lines, all have met.
+    placed = members.join(sizes.where("n > 3 AND low <> high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key")
+    left = placed.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("line").alias("a"), F.col("root").alias("x"), F.col("sketch").alias("s"))
+    right = placed.select("key", F.pmod(F.col("line"), F.col("blocks")).alias("block"), F.col("line").alias("b"), F.col("root").alias("y"), F.col("sketch").alias("t"))
+    return left.join(right, ["key", "block"]).where((F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & (F.bit_count(F.col("s").bitwiseXOR(F.col("t"))) <= FAR)).select("a", "b").distinct()
+
+
 def _links(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose edit similarity in words is high enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
@@ -178,13 +210,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     kind = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    schema = f"doc_id {kind}, version long, at int, line long, sketch long, signs binary"
+    schema = f"doc_id {kind}, version long, at int, line long, sketch long, keys array<int>, signs binary"
     lines = _stored(texts.mapInArrow(_describe, schema), "lines")
     places = lines.select("doc_id", "version", "at", "line")
     first = F.min(F.struct("doc_id", "version", "at")).alias("first")
-    known = _stored(lines.where("line is not null").groupBy("line").agg(first, F.count("*").alias("n"), F.max("sketch").alias("sketch")), "distinct-lines")
-    groups = connected_groups(_links(lines, _stored(_close_pairs(known), "line-pairs"), similarity)).select(F.col("node").alias("line"), "root")
-    rooted = known.drop("sketch").join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    known = _stored(lines.where("line is not null").groupBy("line").agg(first, F.count("*").alias("n"), F.max("sketch").alias("sketch"), F.max("keys").alias("keys")), "distinct-lines")
+    links = _stored(_links(lines, _stored(_close_pairs(known), "line-pairs"), similarity), "line-links")
+    groups = connected_groups(links).select(F.col("node").alias("line"), "root")
+    more = _links(lines, _stored(_pairs_across(known, groups), "line-pairs"), similarity)
+    groups = connected_groups(links.unionByName(more)).select(F.col("node").alias("line"), "root")
+    rooted = known.drop("sketch", "keys").join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = rooted.join(kept.drop("n"), "root").select("line", "kept")
     spare = F.col("kept").isNotNull() & ~F.struct("doc_id", "version", "at").eqNullSafe(F.col("kept"))

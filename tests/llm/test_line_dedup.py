@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from rollbook.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 
@@ -20,9 +22,31 @@ def test_one_of_each_group_stays(spark):
     got = {r.doc_id: r for r in repeated_lines(docs).collect()}
     assert len(got) == 65 - 1 and got[100].n_lines == 0 and got[102].removed == []
     kept_first = [i for i in range(60) if i in got and 0 not in got[i].removed]
-    # Exact copies always meet; a copy with one changed word of 60 mostly does.
-    assert set(range(1, 12)) <= set(kept_first) and not set(kept_first) & set(range(12, 24)) and len(kept_first) <= 11 + 16
+    assert kept_first == list(range(1, 12))
     assert all(got[i].removed in ([], [0]) for i in range(60))
     text = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert text[100] is None and text[13] == "\n".join(rows[13][1].split("\n")[1:]) and text[102] == "***\n***"
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.0, 0.2])
+def test_similar_lines_of_every_length_are_found(spark, share):
+    """One changed word, and as many as the similarity allows; half of all lines share a passage."""
+    rng = random.Random(11)
+    words = [f"word{i}" for i in range(5000)]
+    rows, size_of = [], {}
+    for size in (5, 6, 10, 20, 40, 60):
+        for i in range(150):
+            line = rng.choices(words, k=size)
+            if i % 2 and size >= 20:
+                line[:4] = "this passage is common".split()
+            copy = list(line)
+            for at in rng.sample(range(size), max(1, int(share * size))):
+                copy[at] = f"new{rng.randrange(10**6)}"
+            size_of[len(rows) + 1] = size
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(copy))]
+    got = {r.doc_id: r.removed for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(got[i] for i in got if i not in size_of)
+    for size in set(size_of.values()):
+        found = [got[i] == [0] for i in size_of if size_of[i] == size]
+        assert sum(found) / len(found) >= 0.9, size

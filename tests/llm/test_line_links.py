@@ -25,7 +25,7 @@ def test_links_are_the_pairs_within_the_limit(spark):
                 line[at] = f"new{rng.randrange(10**6)}"
             texts.append(line + ["end"] * (edits % 2))
     docs = spark.createDataFrame([(i, i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, version long, text string")
-    lines = docs.mapInArrow(_describe, "doc_id long, version long, at int, line long, sketch long, signs binary").coalesce(1).persist()
+    lines = docs.mapInArrow(_describe, "doc_id long, version long, at int, line long, sketch long, keys array<int>, signs binary").coalesce(1).persist()
     text_of = {r.line: texts[r.doc_id] for r in lines.collect()}
     codes = sorted(text_of)
     pairs = [(a, b) for a in codes for b in codes if a < b]
