@@ -171,19 +171,22 @@ def _close_pairs(known: DataFrame) -> DataFrame:
     return found.where("key is null").select("a", "b").unionByName(split).distinct()
 
 
-def _pairs_across(known: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of lines that share a bucket and have near SimHashes, but are in different groups.
+def _pairs_across(known: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (a, b) of lines that share a bucket and have near SimHashes and numbers of words, but are in different groups.
 
     Large buckets are cut into blocks, and every two blocks meet in a task of their own.
     """
     root = F.coalesce("root", "line").alias("root")
-    members = _stored(known.join(groups, "line", "left").select(F.explode("keys").alias("key"), "line", root, "sketch"), "bucket-members")
+    members = _stored(known.join(groups, "line", "left").select(F.explode("keys").alias("key"), "line", root, "sketch", "words"), "bucket-members")
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
     # In buckets of up to three lines, all have met.
     placed = members.join(sizes.where("n > 3 AND low <> high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key")
-    left = placed.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("line").alias("a"), F.col("root").alias("x"), F.col("sketch").alias("s"))
-    right = placed.select("key", F.pmod(F.col("line"), F.col("blocks")).alias("block"), F.col("line").alias("b"), F.col("root").alias("y"), F.col("sketch").alias("t"))
-    return left.join(right, ["key", "block"]).where((F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & (F.bit_count(F.col("s").bitwiseXOR(F.col("t"))) <= FAR)).select("a", "b").distinct()
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = placed.select("key", other.alias("block"), F.col("line").alias("a"), F.col("root").alias("x"), F.col("sketch").alias("s"), F.col("words").alias("n"))
+    right = placed.select("key", F.pmod("line", "blocks").alias("block"), F.col("line").alias("b"), F.col("root").alias("y"), F.col("sketch").alias("t"), F.col("words").alias("m"))
+    near = F.bit_count(F.col("s").bitwiseXOR(F.col("t"))) <= FAR
+    alike = F.least("n", "m") >= similarity * F.greatest("n", "m")
+    return left.join(right, ["key", "block"]).where((F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & alike & near).select("a", "b").distinct()
 
 
 def _links(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -214,12 +217,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = _stored(texts.mapInArrow(_describe, schema), "lines")
     places = lines.select("doc_id", "version", "at", "line")
     first = F.min(F.struct("doc_id", "version", "at")).alias("first")
-    known = _stored(lines.where("line is not null").groupBy("line").agg(first, F.count("*").alias("n"), F.max("sketch").alias("sketch"), F.max("keys").alias("keys")), "distinct-lines")
+    known = _stored(lines.where("line is not null").groupBy("line").agg(first, F.count("*").alias("n"), F.max("sketch").alias("sketch"), F.max("keys").alias("keys"), F.max(F.length("signs") / 2).cast("int").alias("words")), "distinct-lines")
     links = _stored(_links(lines, _stored(_close_pairs(known), "line-pairs"), similarity), "line-links")
     groups = connected_groups(links).select(F.col("node").alias("line"), "root")
-    more = _links(lines, _stored(_pairs_across(known, groups), "line-pairs"), similarity)
+    more = _links(lines, _stored(_pairs_across(known, groups, similarity), "line-pairs"), similarity)
     groups = connected_groups(links.unionByName(more)).select(F.col("node").alias("line"), "root")
-    rooted = known.drop("sketch", "keys").join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    rooted = known.drop("sketch", "keys", "words").join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = rooted.join(kept.drop("n"), "root").select("line", "kept")
     spare = F.col("kept").isNotNull() & ~F.struct("doc_id", "version", "at").eqNullSafe(F.col("kept"))

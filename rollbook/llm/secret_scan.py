@@ -5,10 +5,12 @@ ids and long hex strings.  Further kinds are reported only once the
 candidate's content has been decoded and parses as what it seems to be:
 
 * ``jwt``: a signed token whose header is JSON that names an algorithm;
-* ``pem``: a private key block whose base64 body is a DER structure or an
-  OpenSSH key;
+* ``pem``: a private key block whose base64 body is a private key in DER or
+  OpenSSH form, or is encrypted as its header lines say;
 * ``key64``, ``keyhex``: a bare base64 run, or a hex run in either case, that
-  holds the same.
+  holds the same; a base64 run may also hold a whole private key block.
+
+Public keys and certificates are no secrets.
 
 The body of a private key block may stand in a JSON string or source code, with
 its line breaks, slashes and padding escaped.
@@ -39,10 +41,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Hex runs that are decoded besides those of HEX: a key in one case can stand right after a letter in the other.
 MORE_HEX = (re.compile(r"[0-9A-F]{24,}"), re.compile(r"[0-9A-Fa-f]{24,}"))
 JWT = re.compile(r"eyJ[A-Za-z0-9_-]{5,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+(?:[nrt/]|u003[dD]))+)-----END \1-----")
+ENCRYPTED = r"(?:\s|\\+[nrt]){1,8}Proc-Type: 4,ENCRYPTED(?:\s|\\+[nrt]){1,8}DEK-Info: [A-Z0-9-]+,[0-9A-Fa-f]+"
+PEM = re.compile(rf"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----({ENCRYPTED})?((?:[A-Za-z0-9+/=\s]|\\+(?:[nrt/]|u003[dD]))+)-----END \1-----")
 #: What an escaped body has in place of blanks and padding, and the backslashes before its slashes.
 ESCAPED = re.compile(r"\\+(?:[nrt]|u003[dD])?")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+#: How the base64 forms of an OpenSSH private key and of a private key block begin.
+OPENINGS = ("b3BlbnNzaC1rZXktdjE", "LS0tLS1CRUdJTi")
 
 #: DER tags that may stand in a key structure: whole numbers, strings, null,
 #: object ids and the constructed and context-specific kinds around them.
@@ -89,16 +94,47 @@ def is_der(data: bytes) -> bool:
     return fields >= 2 and len(ends) == 1
 
 
-def is_ssh(data: bytes) -> bool:
-    """Whether data is an OpenSSH private key, or length-prefixed fields that begin with a key type."""
+def is_private(data: bytes) -> bool:
+    """Whether data is a private key, in DER or OpenSSH form.
+
+    In DER a private key begins with its version, a number of one byte; an
+    encrypted one is its method followed by a string.  Public keys begin with a
+    long number, or end in a bit string.
+    """
     if data.startswith(b"openssh-key-v1\0"):
         return True
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4], "big")
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) > 1 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    if not is_der(data):
+        return False
+    at = 2 + max(0, data[1] - 0x80)
+    if data[at] != 0x30:
+        return data[at : at + 2] == b"\x02\x01"
+    width = max(0, data[at + 1] - 0x80)
+    size = int.from_bytes(data[at + 2 : at + 2 + width], "big") if width else data[at + 1]
+    return data[at + 2 + width + size : at + 3 + width + size] == b"\x04"
+
+
+def is_key_block(block: re.Match) -> bool:
+    """Whether the body of a private key block holds a private key, or whole cipher blocks if it is encrypted."""
+    body = decode64("".join(ESCAPED.sub("", block[3]).split()))
+    return len(body) >= 16 and len(body) % 8 == 0 if block[2] else is_private(body)
+
+
+def key_in(run: str) -> int | None:
+    """Where a private key begins that ends with a base64 run: at its start, or after a slash of a path before it."""
+    size = len(run.rstrip("="))
+    for at in (0, *(m.end() for m in re.finditer("/", run))):
+        if run.startswith(OPENINGS, at):
+            body = decode64(run[at:])
+            if is_private(body) or any(map(is_key_block, PEM.finditer(body.decode("latin-1")))):
+                return at
+        elif run.startswith("M", at):
+            # The length that a DER structure states has to fit before all of it is decoded.
+            head = decode64(run[at : at + 8])
+            width = max(0, head[1] - 0x80) if len(head) == 6 else 5
+            stated = 2 + width + (int.from_bytes(head[2 : 2 + width], "big") if width else head[1])
+            if width <= 4 and stated == (size - at) * 3 // 4 and is_private(decode64(run[at:])):
+                return at
+    return None
 
 
 def is_token(text: str) -> bool:
@@ -111,8 +147,8 @@ def is_token(text: str) -> bool:
 
 
 def is_hex_key(text: str) -> bool:
-    """Whether a hex run is a DER structure."""
-    return text.startswith("30") and len(text) % 2 == 0 and is_der(bytes.fromhex(text))
+    """Whether a hex run is a private key."""
+    return text.startswith("30") and len(text) % 2 == 0 and is_private(bytes.fromhex(text))
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -124,14 +160,11 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in JWT.finditer(text) if is_token(m[0])]
     if "PRIVATE KEY-----" in text:
-        for m in PEM.finditer(text):
-            body = decode64("".join(ESCAPED.sub("", m[2]).split()))
-            if is_der(body) or is_ssh(body):
-                found.append((m.start(), 4, m.end()))
+        found += [(m.start(), 4, m.end()) for m in PEM.finditer(text) if is_key_block(m)]
     for m in BASE64.finditer(text):
-        body = decode64(m[0])
-        if is_der(body) or is_ssh(body):
-            found.append((m.start(), 5, m.end()))
+        at = key_in(m[0])
+        if at is not None:
+            found.append((m.start() + at, 5, m.end()))
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
 

@@ -36,8 +36,10 @@ SPACED = re.compile(r"(?<!\S)(?:[^\s.,][ .*_-]){3,}[^\s.,](?![^\s.,!?])")
 RUN = re.compile(r"(.)\1*", re.DOTALL)
 THRICE = re.compile(r"(.)\1\1")
 EDGE = ".,;:!?\"'()[]{}<>*_-"
-#: Longest token that is decoded; longer ones are keys and addresses, not words.
+#: Longest stretch that is decoded, with runs of one character cut to three; longer ones are keys, not words.
 LONGEST = 40
+#: What parts the words of a longer token: characters that stand for no letter.
+PARTS = re.compile(r"[^\w@$!|+(]+|_+")
 #: Hash slots of the character model.
 SLOTS = 1 << 18
 #: How the text before a decoded word is taken to end.
@@ -145,10 +147,14 @@ class Reader:
 
     def restored(self, token: str) -> list[str]:
         """The word in a token, and what it may have been meant to be."""
+        token = RUN.sub(lambda run: run[0][:3], token)
+        if len(token) > LONGEST:
+            parts = [part for part in PARTS.split(token) if 0 < len(part) <= LONGEST]
+            return [token.strip(EDGE), *(word for part in parts for word in self.restored(part))]
         word = token.strip(EDGE)
         if word.isalpha() and not THRICE.search(word) and len(word) >= len(token) - 2:
             return [word]
-        if len(token) > LONGEST or not any(map(str.isalpha, token)):
+        if not any(map(str.isalpha, token)):
             return [word]
         return list({word, *(self.characters.decode(lattice_of(t)).strip(EDGE) for t in {token.rstrip(".,;:!?"), word} if t)})
 

@@ -63,6 +63,29 @@ def test_private_keys_inside_json_strings():
         assert "pem" not in kinds(text.replace(body[:8], ""))
 
 
+def test_public_keys_are_no_secrets():
+    method = field(0x30, field(0x06, b"\x2a\x86\x48") + field(0x05, b""))
+    numbers = field(0x02, b"n" * 128) + field(0x02, b"\1\0\1")
+    for public in (field(0x30, method + field(0x03, b"\0" + field(0x30, numbers))), field(0x30, numbers)):
+        assert is_der(public)
+        body = base64.b64encode(public).decode()
+        assert kinds(f"-----BEGIN PUBLIC KEY-----\n{body}\n-----END PUBLIC KEY-----") == [] and "keyhex" not in kinds(public.hex())
+    ssh = b"".join(len(part).to_bytes(4, "big") + part for part in (b"ssh-rsa", b"\1\0\1", b"n" * 128))
+    assert kinds("ssh-rsa " + base64.b64encode(ssh).decode() + " me@example.test") == []
+    assert kinds(base64.b64encode(field(0x30, method + field(0x04, b"c" * 200))).decode()) == ["key64"]
+
+
+def test_wrapped_and_encrypted_private_keys():
+    block = f"-----BEGIN PRIVATE KEY-----\n{B64}\n-----END PRIVATE KEY-----\n"
+    assert kinds("tls.key: " + base64.b64encode(block.encode()).decode()) == ["key64"]
+    assert kinds(base64.b64encode(block.replace("PRIVATE", "PUBLIC").encode()).decode()) == []
+    assert [s for s in find_secrets(f"keys/of/{B64} x")] == [(8, 8 + len(B64), "key64")]
+    cipher = base64.b64encode(bytes(range(64))).decode()
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", "", cipher, "-----END RSA PRIVATE KEY-----"]
+    assert kinds("\n".join(lines)) == ["pem"] and kinds(json.dumps("\n".join(lines))) == ["pem"]
+    assert kinds("\n".join([*lines[:4], cipher[:-8], lines[5]])) == []
+
+
 def test_odd_rows(spark):
     rows = [(1, "token=abcdef", "x"), (2, None, "y"), (3, "", None), (1, "token=abcdef", "x"), (None, "a " * 50000 + B64, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")

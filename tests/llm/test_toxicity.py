@@ -25,6 +25,7 @@ def test_held_out_accuracy_and_disguises(spark, tables):
     text = "the and thing {} of that. Ontion er, in the."
     assert reader.score(text.format("thion")) < 0.1
     made_up = {"1d10t": "idiot", "i d i o t": "idiot", "idiooooot": "idiot", "$tup1d": "stupid", "L0S3R": "loser", "s.t.u.p.i.d": "stupid"}
+    made_up |= {"idi" + "o" * 60 + "t": "idiot", "https://example.test/what/an/1d10t/he/is/and/so/on": "idiot"}
     for written, meant in made_up.items():
         assert meant in reader.words(text.format(written))
         assert reader.score(text.format(written)) > 0.2
