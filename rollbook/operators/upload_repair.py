@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.lineage import materialize
 from rollbook.operators.attendance_import import judge_records, portal_files, student_by_matric
 from rollbook.sources.tables import Tables
 
@@ -81,7 +82,7 @@ def misfiled_uploads(t: Tables) -> DataFrame:
     either.  Among equally good courses the session's own one wins, then the
     lowest id.
     """
-    named = all_records(t).select(*FILE, "student_id").distinct()
+    named = materialize(all_records(t).select(*FILE, "student_id").distinct())
     course_of = t.attendance_session.select("session_id", "course_id")
     files = named.groupBy(*FILE).agg(F.count("student_id").alias("students")).join(course_of, "session_id", "left")
     roster = t.student_course.select("student_id", F.col("course_id").alias("_course")).distinct()

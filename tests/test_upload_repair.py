@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 from builders import T0, campus
 from pyspark.sql import functions as F
@@ -78,3 +79,11 @@ def test_misfiled_uploads_are_those_of_brute_force(spark, data_dir):
         expected.add((*key, len(students), own, None if own is None else fits.get(own, 0.0), best, fits.get(best), best is not None and best != own))
     got = UR.misfiled_uploads(t).collect()
     assert {tuple(r) for r in got} == expected and len(got) == len(expected) and {r.misfiled for r in got} == {True, False}
+
+
+def test_students_and_records_are_never_broadcast(spark, data_dir):
+    """They grow with the data; small files or repetitive rows must not send them through the Spark driver."""
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    found = UR.all_records(t)
+    found.collect()
+    assert not re.search(r"BroadcastHashJoin \[(matric|file_id\S+ \[file_id\S+ Inner)", found._jdf.queryExecution().executedPlan().toString())
