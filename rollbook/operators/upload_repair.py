@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.lineage import materialize
@@ -45,16 +45,22 @@ def near_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     A slip adds, drops or replaces one character or swaps two neighbours.
     Numbers one slip apart share a text that one removed character leaves, so
-    they meet in a join on those texts.
+    they meet in a join on hashes of those texts.  Each number has many of
+    them, so neither side is broadcast.
     """
     left = unknown.select("matric_no", _folded(F.col("matric_no")).alias("_a"))
     right = known.select(F.col("matric_no").alias("suggestion"), _folded(F.col("matric_no")).alias("_b"))
-    keyed = left.withColumn("_key", F.explode(_shortened(F.col("_a")))).join(right.withColumn("_key", F.explode(_shortened(F.col("_b")))), "_key")
+
+    def keyed(numbers: DataFrame, text: str) -> DataFrame:
+        return numbers.withColumn("_key", F.explode(F.transform(_shortened(F.col(text)), lambda x: F.xxhash64(x))))
+
+    met = keyed(left, "_a").join(keyed(right, "_b").hint("merge"), "_key").drop("_key").distinct()
     a, b = F.col("_a"), F.col("_b")
     distance = F.when(a == b, 0).when((F.levenshtein(a, b) == 1) | _swapped(a, b), 1)
-    near = keyed.drop("_key").distinct().withColumn("distance", distance).where("distance IS NOT NULL")
-    least = near.groupBy("matric_no").agg(F.min("distance").alias("distance"))
-    return near.join(least, ["matric_no", "distance"]).select("matric_no", "suggestion", "distance")
+    near = met.withColumn("distance", distance).where("distance IS NOT NULL")
+    # Few different numbers are one slip away from a given one.
+    least = F.min("distance").over(Window.partitionBy("matric_no"))
+    return near.withColumn("_least", least).where("distance = _least").select("matric_no", "suggestion", "distance")
 
 
 def matric_suggestions(t: Tables) -> DataFrame:
@@ -63,12 +69,12 @@ def matric_suggestions(t: Tables) -> DataFrame:
     ``records`` counts the data records with the number, ``enrolled`` those
     whose session belongs to a course that the suggested student takes.
     """
-    unknown = all_records(t).where("error = 'matric_no not found'").groupBy("matric_no", "session_id").agg(F.count("*").alias("n"))
+    unknown = materialize(all_records(t).where("error = 'matric_no not found'").groupBy("matric_no", "session_id").agg(F.count("*").alias("n")))
     numbers = unknown.groupBy("matric_no").agg(F.sum("n").alias("records"))
     students = student_by_matric(t.student)
     found = near_matches(numbers, students)
     courses = unknown.join(t.attendance_session.select("session_id", "course_id"), "session_id").groupBy("matric_no", "course_id").agg(F.sum("n").alias("n"))
-    taken = found.join(students.withColumnRenamed("matric_no", "suggestion"), "suggestion").join(courses, "matric_no")
+    taken = found.join(students.withColumnRenamed("matric_no", "suggestion").hint("merge"), "suggestion").join(courses, "matric_no")
     enrolled = taken.join(t.student_course, ["student_id", "course_id"], "left_semi").groupBy("matric_no", "suggestion").agg(F.sum("n").alias("enrolled"))
     return numbers.join(found.join(enrolled, ["matric_no", "suggestion"], "left"), "matric_no", "left").select(
         "matric_no", "suggestion", "distance", "records", F.coalesce("enrolled", F.lit(0).cast("bigint")).alias("enrolled")

@@ -84,6 +84,7 @@ def test_misfiled_uploads_are_those_of_brute_force(spark, data_dir):
 def test_students_and_records_are_never_broadcast(spark, data_dir):
     """They grow with the data; small files or repetitive rows must not send them through the Spark driver."""
     t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
-    found = UR.all_records(t)
-    found.collect()
-    assert not re.search(r"BroadcastHashJoin \[(matric|file_id\S+ \[file_id\S+ Inner)", found._jdf.queryExecution().executedPlan().toString())
+    numbers = t.student.select("matric_no")
+    for found, keys in ((UR.all_records(t), r"matric|file_id\S+ \[file_id\S+ Inner"), (UR.near_matches(numbers, numbers), "_key")):
+        found.collect()
+        assert not re.search(rf"BroadcastHashJoin \[({keys})", found._jdf.queryExecution().executedPlan().toString())
