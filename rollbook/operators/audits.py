@@ -249,10 +249,9 @@ def absence_streaks(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
     A session of the student's course counts as missed unless the student
     has a mark exactly 'Present' for it; sessions after ``as_of`` (by
     default the last day on which any mark was recorded) are not yet held.
-    Runs are found with the gaps-and-islands method: within an enrolment,
-    the session's position minus its position among missed sessions is
-    constant along a run.  Windows are partitioned by (student, course), so a
-    partition holds one student's sessions of one course.
+    A session's run is its position in the enrolment less that of the last
+    attended one, so one sort of the grid is enough.  The window is partitioned
+    by (student, course), so a partition holds one student's sessions of one course.
     """
     sessions = t.attendance_session.select("session_id", "course_id", "session_date")
     if as_of is None:
@@ -271,37 +270,17 @@ def absence_streaks(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
         .distinct()
         .withColumn("_present", F.lit(True))
     )
-    grid = (
-        enrol.join(held, "course_id")
-        .join(present, ["session_id", "student_id"], "left")
-        .withColumn("_missed", F.col("_present").isNull())
-    )
-    order = [F.col("session_date"), F.col("session_id")]
-    by_enrolment = Window.partitionBy("student_id", "course_id").orderBy(*order)
-    by_kind = Window.partitionBy("student_id", "course_id", "_missed").orderBy(*order)
-    grid = grid.withColumn("_island", F.row_number().over(by_enrolment) - F.row_number().over(by_kind)).withColumn(
-        "_last", F.max(F.struct(*order)).over(Window.partitionBy("student_id", "course_id"))
-    )
-    runs = (
-        grid.where("_missed")
-        .groupBy("student_id", "course_id", "_island")
-        .agg(F.count(F.lit(1)).alias("_len"), F.max(F.struct(*order)).alias("_end"), F.first("_last").alias("_last"))
-    )
-    streaks = runs.groupBy("student_id", "course_id").agg(
-        F.max("_len").alias("longest_absence_streak"),
-        F.max(F.when(F.col("_end") == F.col("_last"), F.col("_len"))).alias("current_absence_streak"),
-    )
-    held_counts = grid.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("sessions_held"))
-    return (
-        enrol.join(held_counts, ["student_id", "course_id"], "left")
-        .join(streaks, ["student_id", "course_id"], "left")
-        .select(
-            "student_id",
-            "course_id",
-            F.coalesce("sessions_held", F.lit(0)).alias("sessions_held"),
-            F.coalesce("longest_absence_streak", F.lit(0)).alias("longest_absence_streak"),
-            F.coalesce("current_absence_streak", F.lit(0)).alias("current_absence_streak"),
-        )
+    # An enrolment without held sessions keeps one row, with an empty session.
+    known = (enrol["course_id"] == held["course_id"]) & enrol["student_id"].isNotNull()
+    grid = enrol.join(held, known, "left").select(enrol["student_id"], enrol["course_id"], "session_id", "session_date")
+    grid = grid.join(present, ["session_id", "student_id"], "left")
+    so_far = Window.partitionBy("student_id", "course_id").orderBy("session_date", "session_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    attended = F.max(F.when(F.col("_present"), F.col("_place"))).over(so_far)
+    runs = grid.withColumn("_place", F.count("session_date").over(so_far)).withColumn("_run", F.col("_place") - F.coalesce(attended, F.lit(0)))
+    return runs.groupBy("student_id", "course_id").agg(
+        F.max("_place").alias("sessions_held"),
+        F.max("_run").alias("longest_absence_streak"),
+        F.max(F.struct("_place", "_run"))["_run"].alias("current_absence_streak"),
     )
 
 

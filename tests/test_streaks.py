@@ -1,6 +1,7 @@
 """Absence streaks agree with a per-enrolment loop over the sessions."""
 
 import os
+import re
 
 import pandas as pd
 
@@ -30,3 +31,8 @@ def test_streaks_match_loop(spark, data_dir):
             longest = max(longest, run)
         expected[(student_id, course_id)] = (len(held), longest, run)
     assert got == expected
+
+
+def test_sessions_of_all_enrolments_are_sorted_once(spark, data_dir):
+    plan = absence_streaks(load_tables(spark, os.path.join(data_dir, "sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[student_id.*session_date", plan)) == 1
