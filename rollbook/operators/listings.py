@@ -41,9 +41,10 @@ def user_search(t: Tables, terms: Iterable[str] | DataFrame) -> DataFrame:
     """Accounts whose lower-cased username contains a lower-cased term.
 
     Each username is cut into its distinct substrings of the lengths that the
-    terms have, and these meet the terms in an equi-join.  A username has at
-    most its length of them per term length, so the work grows in proportion
-    to accounts and matches.  '%' and '_' are ordinary characters.
+    terms have, and their hashes meet those of the terms in an equi-join.  A
+    username has at most its length of them per term length, so the work grows
+    in proportion to accounts and matches.  Only matches get the account's other
+    columns.  '%' and '_' are ordinary characters.
     """
     if isinstance(terms, DataFrame):
         wanted = terms.select(F.col(terms.columns[0]).alias("term"))
@@ -53,11 +54,13 @@ def user_search(t: Tables, terms: Iterable[str] | DataFrame) -> DataFrame:
     lengths = wanted.select(F.length("_needle").alias("n")).agg(F.collect_set("n")).scalar()
     hay = F.lower(F.coalesce("username", F.lit("")))
     pieces = (
-        user_directory(t)
-        .withColumn("_len", F.explode(F.array_intersect(F.sequence(F.lit(0), F.length(hay)), lengths)))
-        .withColumn("_needle", F.explode(_grams(hay, F.col("_len"))))
+        t.app_user.withColumn("_len", F.explode(F.array_intersect(F.sequence(F.lit(0), F.length(hay)), lengths)))
+        .select("user_id", F.explode(F.transform(_grams(hay, F.col("_len")), lambda x: F.xxhash64(x))).alias("_key"))
     )
-    return pieces.join(wanted, "_needle").select("term", "user_id", "username", "role", "is_active")
+    # The pieces are many more than the accounts, whose size Spark takes them for.
+    met = pieces.hint("merge").join(wanted.withColumn("_key", F.xxhash64("_needle")), "_key").select("user_id", "term", "_needle")
+    found = user_directory(t).join(met.repartition("user_id").distinct(), "user_id").where(F.contains(hay, F.col("_needle")))
+    return found.select("term", "user_id", "username", "role", "is_active")
 
 
 def assigned_courses(t: Tables) -> DataFrame:

@@ -41,3 +41,10 @@ def test_user_search_ignores_case_and_literal_wildcards(spark, data_dir):
     got = {(r.term, r.user_id) for r in L.user_search(t, terms).collect()}
     expected = {(term, uid) for term in terms for uid, name in users.items() if term.lower() in name.lower()}
     assert got == expected
+
+
+def test_user_search_joins_hashes_of_substrings(spark, data_dir):
+    """A username has many substrings, so neither they nor the account's columns go through the join."""
+    found = L.user_search(load_tables(spark, os.path.join(data_dir, "sf0.001")), ["a", "ny"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_key" in plan and "Join [_needle" not in plan
