@@ -1,13 +1,12 @@
 """Live Present/Absent counts per session as marks stream in.
 
 Marks arrive as an append-only stream; corrections and repeats arrive as new
-rows.  A streaming aggregation keeps, per (session, student), the latest
-mark by (recorded_at, attendance_id) in Spark's state store; the state is
-keyed by the pair, so a session holding a tenth of all marks is still spread
-over many state partitions.  Each trigger hands the changed pairs to
-``foreachBatch``, which merges them into a committed snapshot of latest marks
-and recounts the sessions those pairs belong to.  The stream's checkpoint
-and the committed snapshots make a restart give the same counts.
+rows.  Each batch is reduced to its latest mark per (session, student), by
+(recorded_at, attendance_id), and only that is committed.  The latest of
+these over all batches are the marks that count, so a batch costs what
+its own marks cost, however many came before.  A session holding a tenth of
+all marks is spread by the pair.  The stream's checkpoint and the committed
+batches make a restart give the same counts.
 """
 
 from __future__ import annotations
@@ -19,11 +18,10 @@ from rollbook.schema import SCHEMAS
 from rollbook.streaming.epochs import EpochStore
 
 LATEST = "session_id BIGINT, student_id BIGINT, recorded_at TIMESTAMP_NTZ, attendance_id BIGINT, status STRING"
-COUNTS = "session_id BIGINT, present BIGINT, absent BIGINT, other BIGINT"
 
 
 def latest_per_pair(marks: DataFrame) -> DataFrame:
-    """The streaming aggregation: latest mark per (session, student)."""
+    """The latest mark per (session, student)."""
     best = F.max(F.struct("recorded_at", "attendance_id", "status")).alias("_m")
     return marks.groupBy("session_id", "student_id").agg(best).select(
         "session_id", "student_id", F.col("_m.recorded_at").alias("recorded_at"), F.col("_m.attendance_id").alias("attendance_id"), F.col("_m.status").alias("status")
@@ -43,20 +41,15 @@ class StatusStream:
         self.spark = spark
         self.store = EpochStore(spark, state_dir)
 
-    def handle(self, changed: DataFrame, epoch: int) -> None:
+    def handle(self, batch: DataFrame, epoch: int) -> None:
         if self.store.is_committed(epoch):
             return
         tag = self.store.begin(epoch)
-        previous = self.store.read_last("latest", LATEST)
-        merged = changed if previous is None else previous.join(changed.select("session_id", "student_id"), ["session_id", "student_id"], "left_anti").unionByName(changed)
-        self.store.write(merged, "latest", tag)
+        self.store.write(latest_per_pair(batch), "latest", tag)
         self.store.commit(epoch, tag)
 
     def counts(self) -> DataFrame:
-        latest = self.store.read_last("latest", LATEST)
-        if latest is None:
-            return self.spark.createDataFrame([], COUNTS)
-        return session_counts(latest)
+        return session_counts(latest_per_pair(self.store.read_all("latest", LATEST)))
 
     def run(self, source_dir: str, checkpoint: str, max_files: int = 1):
         def handle(batch, epoch):
@@ -64,9 +57,7 @@ class StatusStream:
 
         marks = self.spark.readStream.schema(SCHEMAS["attendance_record"]).option("maxFilesPerTrigger", max_files).parquet(source_dir)
         query = (
-            latest_per_pair(marks)
-            .writeStream.outputMode("update")
-            .foreachBatch(handle)
+            marks.writeStream.foreachBatch(handle)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
