@@ -3,9 +3,10 @@
 State lives in a folder of numbered runs: ``run-000001``, ``run-000002``, ...
 A run reads the state of the latest *committed* run (or the stored tables),
 applies the attendance files not yet in the applied-files log, in
-(uploaded_at, file_id) order, and writes the new marks table, the new log
-(previous entries plus the new files' totals) and the outcomes into its own
-folder.  Only then does it write its ``commit`` marker.  A run stopped at any
+(uploaded_at, file_id) order, and writes the marks that it sets or adds, the
+new log (previous entries plus the new files' totals) and the outcomes into its
+own folder.  The marks table is the stored one with those of all committed runs,
+so a run doesn't copy it.  Only then does it write its ``commit`` marker.  A run stopped at any
 point before that leaves a folder without a marker, which later runs ignore:
 they start again from the last committed state under a new run number, so no
 file is applied twice and none is lost.  Nothing is ever overwritten or
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import attendance_import as AI
+from rollbook.operators.marks import PAIR, with_changes
 from rollbook.plans.common import list_folders, path_exists, write_frame
 from rollbook.sources.tables import Tables, table_path
 
+CHANGE_SCHEMA = "attendance_id BIGINT, session_id BIGINT, student_id BIGINT, status STRING, recorded_at TIMESTAMP_NTZ, run BIGINT"
 LOG_SCHEMA = "file_id BIGINT, total BIGINT, succeeded BIGINT, failed BIGINT, run BIGINT"
 
 
@@ -45,15 +48,23 @@ class AttendanceLoader:
         taken = [int(n[4:]) for n in list_folders(self.spark, self.state_dir) if n.startswith("run-")]
         return max(taken, default=0) + 1
 
-    def state(self) -> tuple[DataFrame, DataFrame]:
-        """(marks, applied-files log) of the latest committed run."""
+    def _folder(self, run: int) -> str:
+        return f"{self.state_dir}/run-{run:06d}"
+
+    def _changed(self) -> DataFrame:
+        """The marks that committed runs set or added."""
+        paths = [table_path(self._folder(run), "mark_change") for run in self.committed_runs()]
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], CHANGE_SCHEMA)
+
+    def _log(self) -> DataFrame:
         runs = self.committed_runs()
         if not runs:
-            return self.tables.attendance_record, self.spark.createDataFrame([], LOG_SCHEMA)
-        folder = f"{self.state_dir}/run-{runs[-1]:06d}"
-        marks = self.spark.read.schema(self.tables.attendance_record.schema).parquet(table_path(folder, "attendance_record"))
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(table_path(folder, "applied_files"))
-        return marks, log
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(table_path(self._folder(runs[-1]), "applied_files"))
+
+    def state(self) -> tuple[DataFrame, DataFrame]:
+        """(marks, applied-files log) after the latest committed run."""
+        return with_changes(self.tables.attendance_record, self._changed(), "run"), self._log()
 
     def run(self, until: dt.datetime | None = None, now: dt.datetime | None = None, stop_before_commit: bool = False) -> int:
         """Apply the pending files uploaded up to ``until`` (all when None).
@@ -63,7 +74,7 @@ class AttendanceLoader:
         ``stop_before_commit`` leaves the run unfinished, as a crash after
         writing would.
         """
-        marks, log = self.state()
+        log = self._log()
         uploads = self.tables.upload_record.where(F.col("file_kind") == "attendance")
         file_times = uploads.where("file_id is not null").groupBy("file_id").agg(F.min("uploaded_at").alias("_file_at"))
         pending = file_times.join(log.select("file_id"), "file_id", "left_anti")
@@ -72,11 +83,13 @@ class AttendanceLoader:
         if pending.isEmpty():
             return max(self.committed_runs(), default=0)
         run = self._next_run()
-        folder = f"{self.state_dir}/run-{run:06d}"
+        folder = self._folder(run)
         batch = uploads.join(pending.select("file_id"), "file_id", "left_semi")
         outcomes = write_frame(AI.judge_records(self.tables, batch), folder, "attendance_outcome")
         ts = F.lit(now).cast("timestamp_ntz") if now is not None else None
-        write_frame(AI.apply_outcomes(marks, outcomes, ts), folder, "attendance_record")
+        held = ["attendance_id", *PAIR]
+        marks = self.tables.attendance_record.select(*held).unionByName(self._changed().select(*held))
+        write_frame(AI.outcome_changes(marks, outcomes, ts).withColumn("run", F.lit(run).cast("bigint")), folder, "mark_change")
         new_log = log.unionByName(AI.file_summary(outcomes, batch).withColumn("run", F.lit(run).cast("bigint")))
         write_frame(new_log, folder, "applied_files")
         if stop_before_commit:
